@@ -22,14 +22,17 @@ def metric_array(settings: Settings = DEFAULT_SETTINGS):
     ])
 
 
-def expected_station_points(stations: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Each enabled station times the twelve metrics, named ``<link>-<metric>``.
+def expected_station_points(
+    stations: DataFrame, settings: Settings = DEFAULT_SETTINGS, enabled_only: bool = True
+) -> DataFrame:
+    """Each enabled station (or every station) times the twelve metrics, named ``<link>-<metric>``.
 
     The link is used exactly as stored; a NULL link gives a NULL name. Each station row
     expands to its twelve metrics with ``explode``, so no join is needed.
     """
+    chosen = enabled_stations(stations) if enabled_only else stations
     return (
-        enabled_stations(stations)
+        chosen
         .select("station_id", "link", F.explode(metric_array(settings)).alias("m"))
         .select(
             "station_id",
@@ -103,10 +106,10 @@ def max_point_id(points: DataFrame) -> int:
 
 
 def missing_station_point_names(
-    stations: DataFrame, points: DataFrame, settings: Settings = DEFAULT_SETTINGS
+    stations: DataFrame, points: DataFrame, settings: Settings = DEFAULT_SETTINGS, enabled_only: bool = True
 ) -> DataFrame:
     """Distinct expected series names with no weather-site point, with the metric's class."""
-    expected = expected_station_points(stations, settings).where(F.col("point_name").isNotNull())
+    expected = expected_station_points(stations, settings, enabled_only).where(F.col("point_name").isNotNull())
     existing = points.where(F.col("site_id") == F.lit(settings.weather_site_id)).select("point_name")
     return (
         expected.join(existing, "point_name", "left_anti")
@@ -120,6 +123,7 @@ def new_station_points(
     points: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
     start_id: int | None = None,
+    enabled_only: bool = True,
 ) -> DataFrame:
     """Catalogue rows to append for station series without a point, with new ids.
 
@@ -127,7 +131,7 @@ def new_station_points(
     over the same catalogue gives the same ids, and a run after the append gives none.
     """
     start = max_point_id(points) if start_id is None else start_id
-    missing = missing_station_point_names(stations, points, settings)
+    missing = missing_station_point_names(stations, points, settings, enabled_only)
     return assign_new_ids(missing, ["point_name"], start).select(
         "point_id",
         F.lit(settings.weather_site_id).cast("long").alias("site_id"),
