@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seriesflow.config import DEFAULT_SETTINGS, EPOCH_FIELD, METRIC_NAMES, Settings
 from seriesflow.functions.clock import local_wall_clock, time_text
@@ -27,21 +28,29 @@ def _no_nan(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
+def _once(frame: DataFrame, expression: Column, name: str) -> DataFrame:
+    """Add ``expression`` as column ``name``, evaluated exactly once per row.
+
+    Filters and projections that reference a derived column are normally rewritten
+    to repeat its defining expression; for a JSON parse that means parsing a body
+    again for every reference. Producing the value from a one-element ``explode``
+    makes it a generator output, which later expressions can only read.
+    """
+    return frame.select("*", F.explode(F.array(expression)).alias(name))
+
+
 def checked_payloads(payloads: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Payload rows with the parsed body and ``reason``, NULL when the response is usable.
 
     Usable: status 200, a JSON object body, a known zone name, and a first day with at
     least one hourly entry. Adds ``timezone`` and ``hours`` (the first day's entries,
-    each with its 0-based ``position``).
+    each with its 0-based ``position``). Each body is parsed once.
     """
     spark = spark or payloads.sparkSession
-    env = F.from_json(F.col("body"), ENVELOPE, ENVELOPE_OPTIONS)
-    parsed = payloads.withColumn("_env", env)
-    is_json = F.col("_env").isNotNull() & F.col(f"_env.{CORRUPT_FIELD}").isNull()
-    days = F.from_json(F.col("_env.days"), DAYS)
-    parsed = parsed.withColumn("_json", F.coalesce(is_json, F.lit(False))).withColumn(
-        "_days", F.when(F.col("_json"), days)
-    )
+    parsed = _once(payloads, F.from_json(F.col("body"), ENVELOPE, ENVELOPE_OPTIONS), "_env")
+    is_json = F.coalesce(F.col("_env").isNotNull() & F.col(f"_env.{CORRUPT_FIELD}").isNull(), F.lit(False))
+    parsed = parsed.withColumn("_json", is_json)
+    parsed = _once(parsed, F.when(F.col("_json"), F.from_json(F.col("_env.days"), DAYS)), "_days")
     first_hours = F.get(F.col("_days"), 0).getField("hours")
     parsed = parsed.withColumn("timezone", F.when(F.col("_json"), F.col("_env.timezone")))
     known = is_known_zone(F.col("timezone"), spark)
@@ -82,15 +91,20 @@ def usable_responses(payloads: DataFrame, localize: bool = True) -> DataFrame:
     return _with_local_times(checked) if localize else checked
 
 
+LOCAL_ENTRY = T.StructType(
+    [T.StructField("position", T.IntegerType()), T.StructField("datetime_epoch", T.LongType())]
+    + [T.StructField(m, T.DoubleType()) for m in METRIC_NAMES]
+    + [T.StructField("local_ts", T.TimestampNTZType())]
+)
+
+
 def _with_local_times(responses: DataFrame) -> DataFrame:
     zone = F.col("timezone")
-    return responses.withColumn(
-        "hours",
-        F.transform(
-            "hours",
-            lambda h: h.withField("local_ts", local_wall_clock(h.getField("datetime_epoch"), zone)),
-        ),
+    localized = F.transform(
+        "_raw_hours",
+        lambda h: h.withField("local_ts", local_wall_clock(h.getField("datetime_epoch"), zone)),
     )
+    return _once(responses.withColumnRenamed("hours", "_raw_hours"), localized, "hours").drop("_raw_hours")
 
 
 def parse_weather_payloads(payloads: DataFrame) -> DataFrame:
@@ -119,14 +133,17 @@ def localize_payload_hours(payloads: DataFrame) -> DataFrame:
 def first_of_each_local_time(hours: Column) -> Column:
     """Entries of one response without later repeats of a local time (clocks going back).
 
-    An entry is kept when no earlier entry of the same array shows the same local time.
-    Arrays hold about 24 entries, so the quadratic check is cheap and stays in the row.
+    A left fold keeps an entry unless an entry already kept shows the same local time,
+    so entries keep their order. Arrays hold about 24 entries, so the quadratic check
+    is cheap and stays inside the row.
     """
-    return F.filter(
+    empty = F.array().cast(T.ArrayType(LOCAL_ENTRY))
+    return F.aggregate(
         hours,
-        lambda h, i: ~F.exists(
-            F.slice(hours, 1, i), lambda e: e.getField("local_ts") == h.getField("local_ts")
-        ),
+        empty,
+        lambda kept, h: F.when(
+            F.exists(kept, lambda e: e.getField("local_ts") == h.getField("local_ts")), kept
+        ).otherwise(F.concat(kept, F.array(h))),
     )
 
 
