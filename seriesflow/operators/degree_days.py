@@ -191,3 +191,29 @@ def degree_day_consistency(
     return joined.withColumn("issue", issue).where(F.col("issue").isNotNull()).select(
         "point_id", "date_value", F.col("numeric_value").alias("expected"), "stored", "issue"
     )
+
+
+def monthly_degree_day_totals(
+    links: DataFrame, points: DataFrame, readings: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Monthly totals of stored degree days per dependent point.
+
+    Reads the daily rows stored at the daily time in each point's own site. ``days``
+    counts stored days, ``null_days`` those without a value, and ``total`` sums the
+    values (NULL when no day has one). ``kind`` tells cooling from heating.
+    """
+    dependents = links.select("point_id").distinct().join(points.select("point_id", "site_id", "class_id"), "point_id")
+    daily = readings.where(F.col("time_value") == F.lit(settings.daily_time_value)).select(
+        "site_id", "point_id", "date_value", "numeric_value"
+    )
+    kind = F.when(F.col("class_id") == F.lit(settings.cooling_class_id), F.lit("cooling")).otherwise(F.lit("heating"))
+    return (
+        daily.join(dependents, ["point_id", "site_id"])
+        .groupBy("point_id", "site_id", "class_id", F.trunc("date_value", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.count_if(F.col("numeric_value").isNull()).alias("null_days"),
+            F.sum("numeric_value").alias("total"),
+        )
+        .select("point_id", "site_id", "class_id", "month", kind.alias("kind"), "days", "null_days", "total")
+    )

@@ -99,3 +99,9 @@ def merge_derived_values(spark: SparkSession, tables_dir: str, settings: Setting
     """The readings table after the degree-day batch is upserted (numbers only)."""
     t = Tables(spark, tables_dir)
     return G.merge_values(t.trend_log, refresh_rows(t, settings))
+
+
+def monthly_degree_day_totals(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Monthly heating and cooling degree-day totals per dependent point."""
+    t = Tables(spark, tables_dir)
+    return D.monthly_degree_day_totals(t.degree_day_points, t.trend_points, t.trend_log, settings)
