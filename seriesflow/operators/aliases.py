@@ -158,11 +158,19 @@ def copy_source_rows(
     )
 
 
+def pair_activity(pairs: DataFrame, readings: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Point-day activity of the pairs' sources and targets only (semi join first)."""
+    ids = pairs.select(F.col("source_point_id").alias("point_id")).unionByName(
+        pairs.select(F.col("target_point_id").alias("point_id"))
+    ).distinct()
+    return point_day_activity(readings.join(ids, "point_id", "left_semi"), settings)
+
+
 def alias_readings(
     pairs: DataFrame, readings: DataFrame, settings: Settings = DEFAULT_SETTINGS, activity: DataFrame | None = None
 ) -> DataFrame:
     """Rows to upsert into existing alias targets for their stale days."""
-    activity = activity if activity is not None else point_day_activity(readings, settings)
+    activity = activity if activity is not None else pair_activity(pairs, readings, settings)
     stale = stale_alias_days(pairs, activity)
     sites = pairs.select("target_point_id", "site_id").distinct()
     triples = stale.select("source_point_id", "target_point_id", "date_value").join(sites, "target_point_id")
@@ -253,8 +261,8 @@ def sync_rows(
     (NULL for points created by this run), date_value, time_value, numeric_value.
     New points have no marker, so every source day is stale for them.
     """
-    activity = activity if activity is not None else point_day_activity(readings, settings)
     existing = alias_targets(sources, points, settings)
+    activity = activity if activity is not None else pair_activity(existing, readings, settings)
     stale = stale_alias_days(existing, activity)
     existing_triples = stale.join(
         existing.select("source_point_id", "target_point_id", "building_id", "class_id", "site_id").distinct(),

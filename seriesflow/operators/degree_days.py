@@ -74,10 +74,21 @@ def stale_anchor_readings(
     )
 
 
-def anchor_day_sums(readings: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """(anchor_point_id, date_value, sum, n) over non-NULL weather-site values."""
+def anchor_day_sums(
+    readings: DataFrame, settings: Settings = DEFAULT_SETTINGS, days: DataFrame | None = None
+) -> DataFrame:
+    """(anchor_point_id, date_value, sum, n) over non-NULL weather-site values.
+
+    With ``days`` (anchor_point_id, date_value), only those anchor-days are read: the
+    semi join runs before the aggregate, and its date side lets Spark prune date
+    partitions of the readings.
+    """
+    rows = readings.where(F.col("site_id") == F.lit(settings.weather_site_id))
+    if days is not None:
+        wanted = days.select(F.col("anchor_point_id").alias("point_id"), "date_value").distinct()
+        rows = rows.join(wanted, ["point_id", "date_value"], "left_semi")
     return (
-        readings.where(F.col("site_id") == F.lit(settings.weather_site_id))
+        rows
         .groupBy(F.col("point_id").alias("anchor_point_id"), "date_value")
         .agg(F.sum("numeric_value").alias("_sum"), F.count("numeric_value").alias("_n"))
     )
@@ -103,6 +114,17 @@ def pooled_daily_means(link_days: DataFrame, sums: DataFrame) -> DataFrame:
     )
 
 
+def linked_points(targets: DataFrame) -> DataFrame:
+    """Distinct point ids a degree-day refresh reads: dependent points and their anchors."""
+    anchors = targets.select(F.col("anchor_point_id").alias("point_id"))
+    return targets.select("point_id").unionByName(anchors).where(F.col("point_id").isNotNull()).distinct()
+
+
+def readings_of(readings: DataFrame, point_ids: DataFrame) -> DataFrame:
+    """Readings of the given points only (a semi join before any aggregate)."""
+    return readings.join(point_ids.select("point_id").distinct(), "point_id", "left_semi")
+
+
 def floored(difference: Column) -> Column:
     """``difference`` when positive, else 0; NULL stays NULL."""
     return F.when(difference.isNull(), F.lit(None).cast("double")).when(difference > 0, difference).otherwise(
@@ -143,8 +165,10 @@ def refresh_rows(
 ) -> DataFrame:
     """Degree-day rows for every point and date with at least one stale link."""
     targets = degree_day_targets(links, stations, points, point_meta, settings)
-    stale = stale_degree_days(targets, markers if markers is not None else point_daily_markers(readings))
-    means = pooled_daily_means(stale, anchor_day_sums(readings, settings))
+    if markers is None:
+        markers = point_daily_markers(readings_of(readings, linked_points(targets)))
+    stale = stale_degree_days(targets, markers)
+    means = pooled_daily_means(stale, anchor_day_sums(readings, settings, stale))
     return degree_day_rows(means, targets, settings)
 
 
@@ -159,11 +183,12 @@ def full_rebuild_rows(
 ) -> DataFrame:
     """Degree-day rows for every linked point and every day its anchors have any reading."""
     targets = degree_day_targets(links, stations, points, point_meta, settings)
-    days = (markers if markers is not None else point_daily_markers(readings)).select(
-        F.col("point_id").alias("anchor_point_id"), "date_value"
-    )
+    anchors = targets.select(F.col("anchor_point_id").alias("point_id")).where(F.col("point_id").isNotNull())
+    if markers is None:
+        markers = point_daily_markers(readings_of(readings, anchors))
+    days = markers.select(F.col("point_id").alias("anchor_point_id"), "date_value")
     link_days = targets.select("point_id", "station_id", "anchor_point_id").join(days, "anchor_point_id")
-    means = pooled_daily_means(link_days, anchor_day_sums(readings, settings))
+    means = pooled_daily_means(link_days, anchor_day_sums(readings, settings, link_days))
     return degree_day_rows(means, targets, settings)
 
 

@@ -19,7 +19,9 @@ def _targets(t: Tables, settings: Settings) -> DataFrame:
 
 
 def _stale(t: Tables, settings: Settings) -> DataFrame:
-    return D.stale_degree_days(_targets(t, settings), point_daily_markers(t.trend_log))
+    targets = _targets(t, settings)
+    markers = point_daily_markers(D.readings_of(t.trend_log, D.linked_points(targets)))
+    return D.stale_degree_days(targets, markers)
 
 
 def base_temperatures(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -46,7 +48,8 @@ def stale_anchor_readings(spark: SparkSession, tables_dir: str, settings: Settin
 def anchor_daily_means(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Daily mean per dependent point and stale day, pooled over its stale stations."""
     t = Tables(spark, tables_dir)
-    return D.pooled_daily_means(_stale(t, settings), D.anchor_day_sums(t.trend_log, settings))
+    stale = _stale(t, settings)
+    return D.pooled_daily_means(stale, D.anchor_day_sums(t.trend_log, settings, stale))
 
 
 def refresh_rows(t: Tables, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -20,7 +20,6 @@ from seriesflow.operators import degree_days as D
 from seriesflow.operators import payloads as P
 from seriesflow.operators import stations as S
 from seriesflow.operators.catalog import max_point_id
-from seriesflow.operators.markers import point_day_activity
 from seriesflow.session import new_workspace
 from seriesflow.sources.store import TableStore, copy_tables
 from seriesflow.sources.tables import Tables
@@ -136,8 +135,7 @@ def sync_aliases_into(
     store.append_points(A.alias_point_rows(created))
     points = store.read("trend_points")
     pairs = A.alias_targets(sources, points, settings)
-    activity = point_day_activity(store.read("trend_log"), settings)
-    copies = A.alias_readings(pairs, store.read("trend_log"), settings, activity=activity)
+    copies = A.alias_readings(pairs, store.read("trend_log"), settings)
     labels = pairs.select(F.col("target_point_id").alias("point_id"), "building_id", "class_id").distinct()
     rows = store.stage(copies.join(labels, "point_id"))
     store.upsert_values(rows, write_time)
