@@ -107,7 +107,7 @@ def plan_requests(
     )
 
 
-def cap_requests(requests: DataFrame, max_calls: int | None) -> DataFrame:
+def cap_requests(requests: DataFrame, max_calls: int) -> DataFrame:
     """Keep the first ``max_calls`` requests, oldest day first, then lowest station id.
 
     ``orderBy().limit()`` runs as a distributed top-k (each partition keeps at most
@@ -115,9 +115,7 @@ def cap_requests(requests: DataFrame, max_calls: int | None) -> DataFrame:
     rank is numbered over those bounded rows.
     """
     order = [F.col("request_date").asc(), F.col("station_id").asc()]
-    kept = requests.orderBy(*order)
-    if max_calls is not None:
-        kept = kept.limit(max_calls)
+    kept = requests.orderBy(*order).limit(max_calls)
     return kept.withColumn("call_rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
