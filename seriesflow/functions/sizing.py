@@ -1,0 +1,19 @@
+"""Broadcasting a join side only after its size has been measured."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest key set broadcast to every task; larger sets use a shuffle join instead.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``keys`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The rows are counted first (a small job over a set derived from dimension
+    tables), so the hint is only given where the size is known to be bounded; beyond
+    the limit the join stays a shuffle join.
+    """
+    return F.broadcast(keys) if keys.count() <= max_rows else keys

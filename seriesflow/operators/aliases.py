@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.config import DEFAULT_SETTINGS, Settings
 from seriesflow.functions.ids import assign_new_ids
+from seriesflow.functions.sizing import broadcast_if_small
 from seriesflow.operators.markers import point_day_activity
 
 
@@ -163,7 +164,7 @@ def pair_activity(pairs: DataFrame, readings: DataFrame, settings: Settings = DE
     ids = pairs.select(F.col("source_point_id").alias("point_id")).unionByName(
         pairs.select(F.col("target_point_id").alias("point_id"))
     ).distinct()
-    return point_day_activity(readings.join(ids, "point_id", "left_semi"), settings)
+    return point_day_activity(readings.join(broadcast_if_small(ids), "point_id", "left_semi"), settings)
 
 
 def alias_readings(
