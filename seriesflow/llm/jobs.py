@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seriesflow.llm import packing, token_files
+from seriesflow.llm import packing, sharding, token_files, warc
 from seriesflow.session import new_workspace
 
 
@@ -29,3 +30,16 @@ def export_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_workspace(spark, "token-export")
     manifest = token_files.write_token_files(table(spark, tables_dir, "documents"), folder, default_vocabulary())
     return token_files.read_token_files(manifest, folder)
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, then list the records as read back."""
+    manifest = warc.write_archives(table(spark, tables_dir, "pages"), new_workspace(spark, "archives"))
+    return warc.read_archives(manifest).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def shard_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread all documents over 16 shards of near equal bytes, equal texts together."""
+    placed = sharding.shard_documents(table(spark, tables_dir, "documents"), 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))

@@ -43,7 +43,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     empty text is that id alone. The dictionary is trained on ``sample_docs`` documents with
     the smallest hash of their id; it changes sizes, never contents. Manifest: file number,
     path, docs, tokens, and ``start``, the tokens in all files before. An empty table gives no
-    files. Rows with a null doc_id come first, with id -1 in the file and a null mark lost.
+    files. Rows with a null doc_id come first and get the id -1.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
