@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import packing, sharding, token_files, warc
+from seriesflow.llm import packing, sharding, token_files, topk, warc
 from seriesflow.session import new_workspace
 
 
@@ -43,3 +43,8 @@ def shard_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = sharding.shard_documents(table(spark, tables_dir, "documents"), 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 best matches among all embeddings for every vector whose id is divisible by 50."""
+    return topk.top_k(table(spark, tables_dir, "embeddings"), "vec_id % 50 = 0", 5)
