@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import packing, sharding, token_files, topk, warc
+from seriesflow.llm import minhash, packing, sharding, substring, token_files, topk, warc
 from seriesflow.session import new_workspace
 
 
@@ -48,3 +48,16 @@ def shard_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 best matches among all embeddings for every vector whose id is divisible by 50."""
     return topk.top_k(table(spark, tables_dir, "embeddings"), "vec_id % 50 = 0", 5)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents whose three-word shingles are 85 percent alike."""
+    return minhash.near_duplicates(table(spark, tables_dir, "documents"), shingle=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat 13-word windows of earlier ones, and what is left."""
+    cut = substring.remove_repeats(table(spark, tables_dir, "documents"), 13)
+    words = F.regexp_replace(F.coalesce("text", F.lit("")), r"^[ \t-\r]+|[ \t-\r]+$", "")
+    kept = F.sha2(F.regexp_replace(words, r"[ \t-\r]+", " "), 256)
+    return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
