@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import minhash, packing, sharding, substring, token_files, topk, warc
+from seriesflow.llm import decontamination, language, minhash, packing, sharding, substring, token_files, topk, toxicity, warc
 from seriesflow.session import new_workspace
 
 
@@ -61,3 +61,31 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = F.regexp_replace(F.coalesce("text", F.lit("")), r"^[ \t-\r]+|[ \t-\r]+$", "")
     kept = F.sha2(F.regexp_replace(words, r"[ \t-\r]+", " "), 256)
     return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def _part(doc_id: str, parts: int):
+    """A fixed part of the documents, by the checksum of the id in decimal."""
+    return F.crc32(F.col(doc_id).cast("string")) % parts
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents for toxicity with a lexicon learnt from four fifths of the labels."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    lexicon = toxicity.fit_lexicon(docs, labels.where(_part("doc_id", 5) != 0))
+    return toxicity.score_toxicity(docs, lexicon).select(
+        "doc_id", (_part("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of all documents, learnt from two thirds of those with a known one."""
+    docs = table(spark, tables_dir, "documents")
+    model = language.fit_languages(docs.where(_part("doc_id", 3) != 1))
+    return language.label_languages(docs, model).select(
+        "doc_id", (_part("doc_id", 3) == 1).alias("held_out"), F.coalesce("language", F.lit("und")).alias("lang_pred"), "score"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or paraphrased, and how much of it."""
+    return decontamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
