@@ -114,11 +114,15 @@ def _gram_times(texts: DataFrame, rarity: np.ndarray, basis: np.ndarray, slices:
                 passage = (np.arange(len(doc)) - words.first[doc]) // (2 * STEP)
                 new = np.ones(len(doc), bool)
                 new[1:] = (doc[1:] != doc[:-1]) | (passage[1:] != passage[:-1])
-                image = np.add.reduceat(matrix[feature] * weight[feature, None], np.flatnonzero(new))
+                # A feature counts once in a passage, and passages have unit length, so that
+                # texts which repeat one word do not make up the leading directions.
+                row, feature = np.divmod(np.unique((np.cumsum(new) - 1) * FEATURES + feature), FEATURES)
+                begin = np.flatnonzero(np.diff(row, prepend=-1))
+                length = np.add.reduceat(weight[feature] ** 2, begin)
+                image = np.add.reduceat(matrix[feature] * weight[feature, None], begin) / length[:, None]
                 order = np.argsort(feature, kind="stable")
-                sorted_ = feature[order]
-                at = np.flatnonzero(np.diff(sorted_, prepend=-1))
-                total[sorted_[at]] += np.add.reduceat(image[(np.cumsum(new) - 1)[order]], at)
+                at = np.flatnonzero(np.diff(feature[order], prepend=-1))
+                total[feature[order][at]] += np.add.reduceat(image[row[order]], at)
         total *= weight[:, None]
         parts = [p.tobytes() for p in np.split(total, slices)]
         yield pa.RecordBatch.from_arrays([pa.array(range(slices), pa.int32()), pa.array(parts, pa.binary())], ["slice", "sums"])
@@ -151,41 +155,30 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def _search(batches: Iterator[pa.RecordBatch], space: np.ndarray, items: list[Item], overlap: float) -> Iterator[pa.RecordBatch]:
     # Passages of two steps hold any item of one step whole; those of four hold any of three.
-    scales = []
-    for steps, fits in ((2, lambda n: n <= STEP), (4, lambda n: n > STEP)):
-        own = [i for i in items if fits(len(i.words))]
-        if own:
-            latent = _unit(np.stack([space[_features(np.array(i.words, np.uint64))].sum(axis=0) for i in own]))
-            # An item that fills only part of a passage cannot be nearer to it than that.
-            near = np.minimum(NEAR, 0.5 * np.sqrt([len(i.words) / (steps * STEP) for i in own]))
-            scales.append((steps, own, latent, near, [_places(i.words) for i in own]))
+    scales = [_Scale(steps, own, space) for steps, own in (
+        (2, [i for i in items if len(i.words) <= STEP]), (4, [i for i in items if len(i.words) > STEP]),
+    ) if own]
+    padded = np.concatenate([space, np.zeros((1, RANK), np.float32)])
     for batch in batches:
         for block in blocks(batch, limit=TEXT_BLOCK_BYTES):
             words = split_words(block.column("text"), lower=True)
-            sizes = np.diff(words.first)
-            per_doc = -(-sizes // STEP)
+            per_doc = -(-np.diff(words.first) // STEP)
             if not per_doc.sum():
                 continue
-            doc = np.repeat(np.arange(len(sizes)), per_doc)
-            begin = words.first[doc] + STEP * (np.arange(len(doc)) - np.repeat(np.cumsum(per_doc) - per_doc, per_doc))
-            sums = np.add.reduceat(space[_features(words.hash)], begin)
+            # Every text is filled up to whole steps, so steps are rows of equal length.
+            doc, first = np.repeat(np.arange(len(per_doc)), per_doc), np.cumsum(per_doc) - per_doc
+            place = np.arange(len(words.hash)) + np.repeat(first * STEP - words.first[:-1], np.diff(words.first))
+            feature = np.full(len(doc) * STEP, FEATURES)
+            feature[place] = _features(words.hash)
+            sums = padded[feature].reshape(-1, STEP, RANK).sum(axis=1)
+            begin = words.first[doc] + STEP * (np.arange(len(doc)) - first[doc])
             rows = []
-            for steps, own, latent, near, places in scales:
-                passages = sums.copy()
-                for k in range(1, steps):
-                    same = doc[k:] == doc[:-k]
-                    passages[:-k][same] += sums[k:][same]
-                cosine = _unit(passages) @ latent.T
-                last = (None, None, None)
-                for p, i in zip(*(x.tolist() for x in np.nonzero(cosine >= near))):
-                    if last[0] != p:
-                        text = words.hash[begin[p] : min(begin[p] + steps * STEP, words.first[doc[p] + 1])].tolist()
-                        last = (p, text, set(text))
-                    item = own[i]
-                    if 2 * len(item.answer & last[2]) >= len(item.answer):
-                        share = _common(item.words, places[i], last[1])
-                        if share >= overlap:
-                            rows.append((int(doc[p]), item.item_id, float(cosine[p, i]), share))
+            for scale in scales:
+                for p, i, cosine in scale.candidates(sums, doc, words.hash, place // STEP):
+                    passage = words.hash[begin[p] : min(begin[p] + scale.steps * STEP, words.first[doc[p] + 1])]
+                    share = _common(scale.items[i].words, scale.places[i], passage.tolist())
+                    if share >= overlap:
+                        rows.append((int(doc[p]), scale.items[i].item_id, cosine, share))
             if rows:
                 docs, ids, cosines, shares = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
@@ -194,6 +187,42 @@ def _search(batches: Iterator[pa.RecordBatch], space: np.ndarray, items: list[It
                 )
 
 
+class _Scale:
+    """Items that are searched in passages of the same number of steps."""
+
+    def __init__(self, steps: int, items: list[Item], space: np.ndarray):
+        self.steps, self.items = steps, items
+        self.latent = _unit(np.stack([space[_features(np.array(i.words, np.uint64))].sum(axis=0) for i in items]))
+        # An item that fills only part of a passage cannot be very near to it.
+        self.near = np.minimum(NEAR, 0.3 * np.sqrt([len(i.words) / (steps * STEP) for i in items]))
+        self.places = [_places(i.words) for i in items]
+        answers = sorted((word, i) for i, item in enumerate(items) for word in item.answer)
+        self.answers = np.array([word for word, _ in answers], np.uint64)
+        self.owner = np.array([i for _, i in answers])
+        self.needed = np.array([-(-len(i.answer) // 2) for i in items])
+
+    def candidates(self, sums: np.ndarray, doc: np.ndarray, hashes: np.ndarray, step: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Passages near an item that also hold half of its answer words: passage, item, cosine."""
+        passages = sums.copy()
+        for k in range(1, self.steps):
+            passages[:-k] += np.where((doc[k:] == doc[:-k])[:, None], sums[k:], 0)
+        cosine = _unit(passages) @ self.latent.T
+        left, right = (np.searchsorted(self.answers, hashes, side) for side in ("left", "right"))
+        many = right - left
+        answer = np.arange(many.sum()) + np.repeat(left - np.cumsum(many) + many, many)
+        last = np.repeat(step, many)
+        held = []
+        for k in range(self.steps):  # a word belongs to the passages that begin up to so many steps before
+            p = last - k
+            ok = (p >= 0) & (doc[p] == doc[last])
+            held.append(p[ok] * len(self.answers) + answer[ok])
+        p, answer = np.divmod(np.unique(np.concatenate(held)), len(self.answers))
+        pair, n = np.unique(p * len(self.items) + self.owner[answer], return_counts=True)
+        p, i = np.divmod(pair, len(self.items))
+        good = (n >= self.needed[i]) & (cosine[p, i] >= self.near[i])
+        yield from zip(p[good].tolist(), i[good].tolist(), cosine[p, i][good].tolist())
+
+
 def _places(words: list[int]) -> dict[int, int]:
     """Each word's places as the bits of a number."""
     places: dict[int, int] = {}
