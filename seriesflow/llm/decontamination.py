@@ -24,7 +24,7 @@ RANK = 128
 STEP = 24  # words; passages begin at every step
 NEAR = 0.25  # cosine from which a pair is checked, at most; unrelated passages scatter by 1 / sqrt(RANK)
 SHORT_WORDS = 8  # shorter items count only word for word
-TEXT_BLOCK_BYTES = 1 << 20
+TEXT_BLOCK_BYTES = 1 << 19
 
 
 @dataclass

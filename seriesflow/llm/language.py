@@ -20,8 +20,8 @@ from seriesflow.llm.words import blocks
 
 BINS = 1 << 15
 SWITCH_PENALTY = 10.0
-TEXT_BLOCK_BYTES = 8 << 20
-CELLS = 400_000  # words held at a time in the path search
+TEXT_BLOCK_BYTES = 2 << 20
+CELLS = 200_000  # words held at a time in the path search
 
 # First code point of each range of letters that tells a script; ranges reach to the next.
 SCRIPTS = {

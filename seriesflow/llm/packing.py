@@ -21,7 +21,7 @@ from seriesflow.llm.staging import Stage
 from seriesflow.llm.tokens import encoder
 from seriesflow.llm.words import blocks
 
-TOKEN_BLOCK_BYTES = 12 << 20
+TOKEN_BLOCK_BYTES = 4 << 20
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, separator: int = 0) -> DataFrame:

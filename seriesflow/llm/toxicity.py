@@ -139,14 +139,13 @@ def learn(texts: list[str], toxic: np.ndarray, share: float) -> dict:
     if not many or not few:
         return {"stems": {}}
     seen: tuple[Counter, Counter] = (Counter(), Counter())
-    for label in (1, 0):  # stems of clean texts matter only if toxic ones have them
-        for text, own in zip(texts, toxic):
-            if own == label:
-                stems = {w[:n] for w in set(text.split()) for n in STEM_LENGTHS if len(w) >= n}
-                seen[label].update(stems if label else stems & seen[1].keys())
-        if label:
-            for stem in [s for s, n in seen[1].items() if n < least]:
-                del seen[1][stem]
+    for n in STEM_LENGTHS:  # a stem can be frequent only if the next shorter one is
+        found = Counter()
+        for text in (t for t, own in zip(texts, toxic) if own):
+            found.update({w[:n] for w in text.split() if len(w) >= n and (n == STEM_LENGTHS[0] or w[: n - 1] in seen[1])})
+        seen[1].update({stem: docs for stem, docs in found.items() if docs >= least})
+    for text in (t for t, own in zip(texts, toxic) if not own):
+        seen[0].update({w[:n] for w in set(text.split()) for n in STEM_LENGTHS if w[:n] in seen[1]})
     likely = {s: 1.0 for s, n in seen[1].items() if n / many > 1.5 * seen[0][s] / few}
 
     # A phrase that clean texts repeat more than toxic ones do is an exception.

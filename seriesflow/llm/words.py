@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
@@ -36,7 +36,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if n > self.size:
-            self.size = max(n, 2 * self.size, 1 << 16)
+            self.size = ((n >> 20) + 1) << 20
             self.up, self.down = (self._table(b) for b in (self.base, pow(self.base, -1, 1 << 64)))
         return self.up, self.down
 
