@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 120_000
 
 
 class TokenEncoder:

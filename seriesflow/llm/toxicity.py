@@ -81,7 +81,8 @@ class Lexicon:
                 best[begin] = max(weight, best.get(begin, 0.0))
         at = np.searchsorted(begins, np.fromiter(best, np.int64, len(best)), side="right") - 1
         weights = np.fromiter(best.values(), float, len(best))
-        return np.bincount(at, minlength=len(begins) - 1), np.bincount(at, weights, len(begins) - 1)
+        # Without hits numpy counts in integers, whatever the weights.
+        return np.bincount(at, minlength=len(begins) - 1), np.bincount(at, weights, len(begins) - 1).astype(float)
 
     def score(self, weights: np.ndarray, words: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.bias + self.slope * density(weights, words))))
