@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,7 +35,13 @@ def time_text(local_ts: Column) -> Column:
 
 
 def as_of_literal(as_of: datetime) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    """The wall-clock time of ``as_of`` as it is written; an aware time is taken in UTC.
+
+    It goes through text, since a Python datetime literal is read in the session's zone.
+    """
+    if as_of.tzinfo is not None:
+        as_of = as_of.astimezone(timezone.utc).replace(tzinfo=None)
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def window_dates(as_of: datetime, lookback_months: int) -> tuple[Column, Column]:

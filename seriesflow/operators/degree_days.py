@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from seriesflow.config import DEFAULT_SETTINGS, Settings
 from seriesflow.functions.numbers import first_number
-from seriesflow.functions.sizing import broadcast_if_small
 from seriesflow.operators.markers import point_daily_markers
 
 
@@ -87,7 +86,7 @@ def anchor_day_sums(
     rows = readings.where(F.col("site_id") == F.lit(settings.weather_site_id))
     if days is not None:
         wanted = days.select(F.col("anchor_point_id").alias("point_id"), "date_value").distinct()
-        rows = rows.join(broadcast_if_small(wanted), ["point_id", "date_value"], "left_semi")
+        rows = rows.join(wanted, ["point_id", "date_value"], "left_semi")
     return (
         rows
         .groupBy(F.col("point_id").alias("anchor_point_id"), "date_value")
@@ -127,7 +126,7 @@ def readings_of(readings: DataFrame, point_ids: DataFrame) -> DataFrame:
     The point set comes from the link tables; it is broadcast once its size is
     checked, so the readings are filtered where they are read, without a shuffle.
     """
-    return readings.join(broadcast_if_small(point_ids.select("point_id").distinct()), "point_id", "left_semi")
+    return readings.join(point_ids.select("point_id").distinct(), "point_id", "left_semi")
 
 
 def floored(difference: Column) -> Column:
@@ -190,7 +189,7 @@ def full_rebuild_rows(
     targets = degree_day_targets(links, stations, points, point_meta, settings)
     anchors = targets.select(F.col("anchor_point_id").alias("point_id")).where(F.col("point_id").isNotNull())
     if markers is None:
-        markers = point_daily_markers(readings.join(broadcast_if_small(anchors.distinct()), "point_id", "left_semi"))
+        markers = point_daily_markers(readings.join(anchors.distinct(), "point_id", "left_semi"))
     days = markers.select(F.col("point_id").alias("anchor_point_id"), "date_value")
     link_days = targets.select("point_id", "station_id", "anchor_point_id").join(days, "anchor_point_id")
     means = pooled_daily_means(link_days, anchor_day_sums(readings, settings, link_days))

@@ -9,6 +9,7 @@ a lost executor only recomputes from the last staged table.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +46,15 @@ def _utc(as_of: dt.datetime) -> dt.datetime:
 
 def next_write_time(store: TableStore, floor: dt.datetime | None = None) -> dt.datetime:
     """A write time later than every stored ``loaded_at`` (and than ``floor``)."""
-    latest = store.read("trend_log").agg(F.max("loaded_at")).first()[0]
-    now = dt.datetime.now(dt.timezone.utc)
-    candidates = [now]
+    # As a number: a timestamp would come back in the time zone of this process.
+    if store.exists("point_daily"):
+        newest = store.read("point_daily").agg(F.max(F.unix_micros("new_records")))
+    else:
+        newest = store.read("trend_log").agg(F.max(F.unix_micros("loaded_at")))
+    latest = newest.first()[0]
+    candidates = [dt.datetime.now(dt.timezone.utc)]
     if latest is not None:
-        candidates.append(_utc(latest) + dt.timedelta(seconds=1))
+        candidates.append(dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=latest, seconds=1))
     if floor is not None:
         candidates.append(_utc(floor) + dt.timedelta(seconds=1))
     return max(candidates)
@@ -271,7 +276,6 @@ def derived_refresh_to_fixpoint(
     tables_dir: str,
     settings: Settings = DEFAULT_SETTINGS,
     store: TableStore | None = None,
-    max_passes: int = 50,
 ) -> DataFrame:
     """Repeat degree-day refresh and alias sync until a pass writes nothing.
 
@@ -279,13 +283,13 @@ def derived_refresh_to_fixpoint(
     a pass are fresh for the next one, and only changes propagate (for example a
     degree-day point that is itself an alias source). Returns every row written over
     the passes, the last value per key; ``point_id`` is NULL for alias points created
-    during the passes. ``max_passes`` only guards against a cycle in the link tables.
+    during the passes.
     """
     store = store or workspace_store(spark, tables_dir, "fixpoint")
     written: list[DataFrame] = []
     created_ids: list[DataFrame] = []
     write_time = None
-    for pass_no in range(1, max_passes + 1):
+    for pass_no in count(1):
         write_time = next_write_time(store, write_time)
         degree = refresh_degree_days_into(store, settings, write_time)
         points = store.read("trend_points").select("point_id", "building_id", "class_id")
@@ -301,8 +305,6 @@ def derived_refresh_to_fixpoint(
                 degree_rows.select(*cols).unionByName(aliases.select(*cols)).withColumn("pass_no", F.lit(pass_no))
             )
         )
-    else:
-        raise RuntimeError("derived series did not settle; check the link tables for a cycle")
     if not written:
         return store.read("trend_log").select(
             "site_id", "point_id", F.lit(None).cast("long").alias("building_id"),

@@ -89,8 +89,9 @@ def apply_alias_batch(
     t = store.tables()
     sources = store.stage(A.alias_sources(t.building_stations, t.building_dim, t.weather_stations, t.trend_points, settings))
     created = store.stage(A.new_alias_points(sources, t.trend_points, max_point_id(t.trend_points), settings))
-    store.append_points(A.alias_point_rows(created))
+    # Noted before they exist: after a crash in between, the same ids are created again.
     created.select("point_id").write.mode("append").parquet(f"{store.root}/{CREATED}.parquet")
+    store.append_points(A.alias_point_rows(created))
     pairs = store.stage(A.alias_targets(sources, store.read("trend_points"), settings))
     readings = store.read("trend_log")
     by_source = pairs.join(touched.withColumnRenamed("point_id", "source_point_id"), "source_point_id").select(
