@@ -318,8 +318,12 @@ def gap_day_responses(missing: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def fetch_run_status(stations: DataFrame, missing: DataFrame, payloads: DataFrame) -> DataFrame:
     """Per station with a gap day: responses used, failures among them, and ``ok``."""
-    responses = gap_day_responses(missing, payloads).where("counted")
-    counts = responses.groupBy("station_id").agg(
+    return response_status(missing, gap_day_responses(missing, payloads))
+
+
+def response_status(missing: DataFrame, responses: DataFrame) -> DataFrame:
+    """:func:`fetch_run_status` from responses that :func:`gap_day_responses` has checked."""
+    counts = responses.where("counted").groupBy("station_id").agg(
         F.count(F.lit(1)).alias("calls"), F.count_if(F.col("failed")).alias("failures")
     )
     with_gaps = missing.select("station_id").distinct()
@@ -344,11 +348,18 @@ def ingest_rows(
     On a clash of station, metric, local date and time the later request date wins.
     Series without an existing point take the id of the point created for them.
     """
-    used = (
-        gap_day_responses(missing, payloads)
-        .where("used")
-        .select(*RESPONSE_KEY, "timezone", "hours")
-    )
+    return response_readings(gap_day_responses(missing, payloads), stations, points, new_points, settings)
+
+
+def response_readings(
+    responses: DataFrame,
+    stations: DataFrame,
+    points: DataFrame,
+    new_points: DataFrame | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """:func:`ingest_rows` from responses that :func:`gap_day_responses` has checked."""
+    used = responses.where("used").select(*RESPONSE_KEY, "timezone", "hours")
     kept = kept_responses(_with_local_times(used), already_usable=True)
     rows = unpivot_entries(kept, RESPONSE_KEY)
     ids = station_series_ids(stations, points, settings, new_points)

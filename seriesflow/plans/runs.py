@@ -21,6 +21,7 @@ from seriesflow.operators import degree_days as D
 from seriesflow.operators import payloads as P
 from seriesflow.operators import stations as S
 from seriesflow.operators.catalog import max_point_id
+from seriesflow.operators.merge import READINGS_KEY
 from seriesflow.session import new_workspace
 from seriesflow.sources.store import TableStore, copy_tables
 from seriesflow.sources.tables import Tables
@@ -88,15 +89,18 @@ def collect_weather(
     store.append_points(created)
 
     t = store.tables()
-    responses = store.stage(P.gap_day_responses(missing, payloads).drop("hours"))
+    # Each body is parsed once; quarantine, readings and status all read the staged result.
+    responses = store.stage(P.gap_day_responses(missing, payloads))
     store.quarantine(
         responses.where("failed").select(
             "station_id", "request_date", "fetched_at", "status", F.col("reason"), "body"
         )
     )
-    rows = P.ingest_rows(missing, payloads, t.weather_stations, t.trend_points, None, settings)
+    rows = P.response_readings(responses, t.weather_stations, t.trend_points, None, settings)
+    # Stations that share a code share points; the one with the highest id is written last.
+    rows = P.last_written(rows, READINGS_KEY, ["station_id"], ["raw_value", "numeric_value"])
     store.upsert_raw(rows, write_time)
-    status = store.stage(P.fetch_run_status(t.weather_stations, missing, payloads))
+    status = store.stage(P.response_status(missing, responses))
     store.write("weather_stations", S.touch_last_run(t.weather_stations, missing, as_of))
     return status
 
@@ -147,22 +151,73 @@ def sync_aliases_into(
     return rows, created
 
 
+# full rebuilds -----------------------------------------------------------------------
+
+def rebuild_readings_into(
+    store: TableStore, settings: Settings = DEFAULT_SETTINGS, write_time: dt.datetime | None = None
+) -> int:
+    """Rewrite station readings (raw text and number) from every landed response.
+
+    Returns the number of rows written. Where stations share a code, and so a point, the
+    larger number stays.
+    """
+    t = store.tables()
+    rows = P.reprocess_rows(t.weather_payloads, t.weather_stations, t.trend_points, settings)
+    return store.upsert_raw(P.last_written(rows, READINGS_KEY, ["numeric_value"], ["raw_value"]), write_time)
+
+
+def rebuild_degree_days_into(
+    store: TableStore, settings: Settings = DEFAULT_SETTINGS, write_time: dt.datetime | None = None
+) -> int:
+    """Rewrite the numbers of all degree days, fresh ones too. Returns the rows written."""
+    t = store.tables()
+    rows = D.full_rebuild_rows(
+        t.degree_day_points, t.weather_stations, t.trend_points, t.point_meta, t.trend_log, settings,
+        markers=store.read("point_daily"),
+    )
+    return store.upsert_values(rows, write_time)
+
+
+def rebuild_aliases_into(
+    store: TableStore, settings: Settings = DEFAULT_SETTINGS, write_time: dt.datetime | None = None
+) -> int:
+    """Copy every source reading into the existing alias points. Returns the rows written."""
+    t = store.tables()
+    sources = A.alias_sources(t.building_stations, t.building_dim, t.weather_stations, t.trend_points, settings)
+    pairs = A.alias_targets(sources, t.trend_points, settings)
+    return store.upsert_values(A.full_alias_rows(pairs, t.trend_log, settings), write_time)
+
+
 # whole runs --------------------------------------------------------------------------
 
+def land_responses(store: TableStore, as_of: dt.datetime, transport, settings: Settings = DEFAULT_SETTINGS) -> int:
+    """Fetch a response for each planned request and add them to ``weather_payloads``.
+
+    They are staged first, so that later reads do not call the API again. Returns how many came.
+    """
+    with store.staged(fetch_weather_payloads(store.spark, store.root, as_of, settings, transport)) as fetched:
+        store.append("weather_payloads", fetched)
+        return fetched.count()
+
+
 def daily_refresh(
     store: TableStore,
     as_of: dt.datetime,
     settings: Settings = DEFAULT_SETTINGS,
     payloads: DataFrame | None = None,
     fail_on_error: bool = True,
+    transport=None,
 ) -> DataFrame:
     """The whole daily run in order; returns a per-stage report of rows written.
 
     Collection, degree days, then aliases (which read the points and degree days just
-    written). Markers are refreshed after every stage that writes readings. With
+    written). With a ``transport`` the responses of the missing days are fetched and
+    landed first. Markers are refreshed after every stage that writes readings. With
     ``fail_on_error`` the run raises after all writes when a station failed.
     """
     spark = store.spark
+    if transport is not None:
+        land_responses(store, as_of, transport, settings)
     write_time = next_write_time(store)
     status = collect_weather(store, as_of, settings, payloads, write_time)
     degree = refresh_degree_days_into(store, settings, next_write_time(store, write_time))
