@@ -39,10 +39,14 @@ class Settings:
     weather_site_id: int = 140
     # Degree-day points of this class are cooling degree days; every other class heats.
     cooling_class_id: int = 622
+    # Points of this class are meters that count energy up.
+    energy_class_id: int = 1002
     # Point metadata id whose text holds a degree-day point's base temperature.
     base_temperature_metadata_id: int = 624
     # Point type of building points that receive copies of station series.
     alias_type_id: int = 7
+    # Point type of a building's own sensors.
+    sensor_type_id: int = 1
     # A station code is compared with this many leading characters of a point name.
     station_code_length: int = 4
     # 1-based position where the metric part of a station point name starts.

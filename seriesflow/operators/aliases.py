@@ -222,15 +222,83 @@ def alias_blocked_classes(sources: DataFrame, points: DataFrame, settings: Setti
     )
 
 
-def alias_consistency(
-    expected: DataFrame, readings: DataFrame
+def alias_orphans(
+    sources: DataFrame,
+    points: DataFrame,
+    building_stations: DataFrame,
+    stations: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Alias points, hidden ones too, whose building has no source of their class any more.
+
+    ``linked_stations`` counts the existing stations tied to the building: above 0, none of
+    them feeds the class (or the building is not listed).
+    """
+    aliases = points.where(F.col("type_id") == F.lit(settings.alias_type_id))
+    fed = sources.select("building_id", "class_id").distinct()
+    linked = (
+        building_stations.select("building_id", "station_id").distinct()
+        .join(stations.select("station_id"), "station_id", "left_semi")
+        .groupBy("building_id").agg(F.count(F.lit(1)).alias("_stations"))
+    )
+    return aliases.join(fed, ["building_id", "class_id"], "left_anti").join(linked, "building_id", "left").select(
+        "point_id", "site_id", "point_name", "building_id", "class_id", "hidden",
+        F.coalesce("_stations", F.lit(0)).cast("long").alias("linked_stations"),
+    )
+
+
+def sensor_station_bias(
+    sources: DataFrame, points: DataFrame, readings: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
+    """How far each building sensor is off the station series of its class, hour by hour.
+
+    A visible sensor keeps the station series from being mirrored, so a large bias tells which
+    sensors stand in the way of better data. Readings are averaged per point and clock hour
+    before sensors and sources meet. Pairs without a common hour stay, with NULL measures.
+    """
+    sensors = visible_points(points).where(F.col("type_id") == F.lit(settings.sensor_type_id)).select(
+        "point_id", "site_id", "building_id", "class_id"
+    )
+    pairs = sources.select("building_id", "class_id", "source_point_id").distinct().join(
+        sensors, ["building_id", "class_id"]
+    )
+    weather_site = F.lit(settings.weather_site_id).cast("long").alias("site_id")
+    wanted = pairs.select("point_id", "site_id").unionByName(
+        pairs.select(F.col("source_point_id").alias("point_id"), weather_site)
+    ).distinct()
+    hourly = (
+        readings.where(F.col("numeric_value").isNotNull())
+        .join(wanted, ["point_id", "site_id"], "left_semi")
+        .groupBy("point_id", "date_value", F.substring("time_value", 1, 2).alias("hour"))
+        .agg(F.avg("numeric_value").alias("value"))
+    )
+    source = hourly.select(F.col("point_id").alias("source_point_id"), "date_value", "hour", F.col("value").alias("_source"))
+    difference = F.col("value") - F.col("_source")
+    measured = (
+        pairs.select("point_id", "source_point_id").join(hourly, "point_id")
+        .join(source, ["source_point_id", "date_value", "hour"])
+        .groupBy("point_id", "source_point_id")
+        .agg(
+            F.count(F.lit(1)).alias("_hours"),
+            F.avg(difference).alias("bias"),
+            F.sqrt(F.avg(difference * difference)).alias("rmse"),
+        )
+    )
+    return pairs.join(measured, ["point_id", "source_point_id"], "left").select(
+        "point_id", "source_point_id", "building_id", "class_id",
+        F.coalesce("_hours", F.lit(0)).cast("long").alias("n_hours"), "bias", "rmse",
+    )
+
+
+def alias_consistency(expected: DataFrame, readings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Expected alias rows whose stored row is missing or holds another value.
 
     Stored rows are matched on point, date and time in any site; when several match,
-    the one in the building's site is preferred.
+    the one in the building's site is preferred. Only readings of the targets in
+    ``pairs`` reach the join.
     """
-    stored = readings.select(
+    targets = pairs.select(F.col("target_point_id").alias("point_id")).distinct()
+    stored = readings.join(targets, "point_id", "left_semi").select(
         "point_id", "date_value", "time_value",
         F.col("site_id").alias("_stored_site"), F.col("numeric_value").alias("_stored"),
     )

@@ -1,9 +1,9 @@
 """Heating and cooling degree days of dependent points from their stations' anchor series.
 
 The daily mean is pooled over the anchor readings of every stale station of a point.
-Readings are first reduced to (sum, count) per anchor point and day, a partial
-aggregate over the big table; only those small aggregates are joined to the links and
-summed per dependent point, so the fan-out to many points never copies readings.
+One partial aggregate over the linked points' readings gives their write times, sums
+and counts per day; staleness and means both come from it. Only those small aggregates
+are joined to the links, so the fan-out to many points never copies readings.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from seriesflow.config import DEFAULT_SETTINGS, Settings
 from seriesflow.functions.numbers import first_number
-from seriesflow.operators.markers import point_daily_markers
 
 
 def base_temperatures(point_meta: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -47,10 +46,28 @@ def degree_day_targets(
     )
 
 
+def linked_day_activity(targets: DataFrame, readings: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Markers of dependent points and anchors, with sum and count of their weather-site values.
+
+    (point_id, date_value, new_records, _sum, _n). The readings of all other points are
+    dropped before the aggregate.
+    """
+    value = F.when(F.col("site_id") == F.lit(settings.weather_site_id), F.col("numeric_value"))
+    anchors = targets.select(F.col("anchor_point_id").alias("point_id"))
+    linked = targets.select("point_id").unionByName(anchors).where(F.col("point_id").isNotNull()).distinct()
+    return readings.join(linked, "point_id", "left_semi").groupBy("point_id", "date_value").agg(
+        F.max("loaded_at").alias("new_records"), F.sum(value).alias("_sum"), F.count(value).alias("_n")
+    )
+
+
 def stale_degree_days(targets: DataFrame, markers: DataFrame) -> DataFrame:
-    """Link-days whose anchor has a marker and whose point has none or an older one."""
+    """Link-days whose anchor has a marker and whose point has none or an older one.
+
+    Sums and counts of the anchor's values are kept when ``markers`` has them.
+    """
+    sums = [c for c in ("_sum", "_n") if c in markers.columns]
     anchor = markers.select(
-        F.col("point_id").alias("anchor_point_id"), "date_value", F.col("new_records").alias("anchor_marker")
+        F.col("point_id").alias("anchor_point_id"), "date_value", F.col("new_records").alias("anchor_marker"), *sums
     )
     own = markers.select("point_id", "date_value", F.col("new_records").alias("point_marker"))
     return (
@@ -58,7 +75,7 @@ def stale_degree_days(targets: DataFrame, markers: DataFrame) -> DataFrame:
         .join(anchor, "anchor_point_id")
         .join(own, ["point_id", "date_value"], "left")
         .where(F.col("point_marker").isNull() | (F.col("point_marker") < F.col("anchor_marker")))
-        .select("point_id", "station_id", "anchor_point_id", "date_value", "anchor_marker", "point_marker")
+        .select("point_id", "station_id", "anchor_point_id", "date_value", "anchor_marker", "point_marker", *sums)
     )
 
 
@@ -94,10 +111,15 @@ def anchor_day_sums(
     )
 
 
-def pooled_daily_means(link_days: DataFrame, sums: DataFrame) -> DataFrame:
-    """Per (point_id, date_value): mean pooled over the listed link-days' anchor readings."""
+def pooled_daily_means(link_days: DataFrame, sums: DataFrame | None = None) -> DataFrame:
+    """Per (point_id, date_value): mean pooled over the listed link-days' anchor readings.
+
+    ``sums`` is needed only when the link-days don't carry their anchors' sums and counts.
+    """
+    if sums is not None:
+        link_days = link_days.join(sums, ["anchor_point_id", "date_value"], "left")
     return (
-        link_days.join(sums, ["anchor_point_id", "date_value"], "left")
+        link_days
         .groupBy("point_id", "date_value")
         .agg(
             F.sum("_sum").alias("_sum"),
@@ -114,21 +136,6 @@ def pooled_daily_means(link_days: DataFrame, sums: DataFrame) -> DataFrame:
     )
 
 
-def linked_points(targets: DataFrame) -> DataFrame:
-    """Distinct point ids a degree-day refresh reads: dependent points and their anchors."""
-    anchors = targets.select(F.col("anchor_point_id").alias("point_id"))
-    return targets.select("point_id").unionByName(anchors).where(F.col("point_id").isNotNull()).distinct()
-
-
-def readings_of(readings: DataFrame, point_ids: DataFrame) -> DataFrame:
-    """Readings of the given points only (a semi join before any aggregate).
-
-    The point set comes from the link tables; it is broadcast once its size is
-    checked, so the readings are filtered where they are read, without a shuffle.
-    """
-    return readings.join(point_ids.select("point_id").distinct(), "point_id", "left_semi")
-
-
 def floored(difference: Column) -> Column:
     """``difference`` when positive, else 0; NULL stays NULL."""
     return F.when(difference.isNull(), F.lit(None).cast("double")).when(difference > 0, difference).otherwise(
@@ -170,9 +177,10 @@ def refresh_rows(
     """Degree-day rows for every point and date with at least one stale link."""
     targets = degree_day_targets(links, stations, points, point_meta, settings)
     if markers is None:
-        markers = point_daily_markers(readings)
-    stale = stale_degree_days(targets, markers)
-    means = pooled_daily_means(stale, anchor_day_sums(readings, settings, stale))
+        means = pooled_daily_means(stale_degree_days(targets, linked_day_activity(targets, readings, settings)))
+    else:
+        stale = stale_degree_days(targets, markers)
+        means = pooled_daily_means(stale, anchor_day_sums(readings, settings, stale))
     return degree_day_rows(means, targets, settings)
 
 
@@ -183,17 +191,13 @@ def full_rebuild_rows(
     point_meta: DataFrame,
     readings: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
-    markers: DataFrame | None = None,
 ) -> DataFrame:
     """Degree-day rows for every linked point and every day its anchors have any reading."""
     targets = degree_day_targets(links, stations, points, point_meta, settings)
-    anchors = targets.select(F.col("anchor_point_id").alias("point_id")).where(F.col("point_id").isNotNull())
-    if markers is None:
-        markers = point_daily_markers(readings.join(anchors.distinct(), "point_id", "left_semi"))
-    days = markers.select(F.col("point_id").alias("anchor_point_id"), "date_value")
+    days = linked_day_activity(targets.select("anchor_point_id", F.col("anchor_point_id").alias("point_id")),
+                               readings, settings).withColumnRenamed("point_id", "anchor_point_id")
     link_days = targets.select("point_id", "station_id", "anchor_point_id").join(days, "anchor_point_id")
-    means = pooled_daily_means(link_days, anchor_day_sums(readings, settings, link_days))
-    return degree_day_rows(means, targets, settings)
+    return degree_day_rows(pooled_daily_means(link_days), targets, settings)
 
 
 def relative_difference(expected: Column, stored: Column, tolerance: float = 1e-9) -> Column:

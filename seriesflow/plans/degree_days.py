@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from seriesflow.config import DEFAULT_SETTINGS, Settings
 from seriesflow.operators import degree_days as D
 from seriesflow.operators import merge as G
-from seriesflow.operators.markers import point_daily_markers
 from seriesflow.sources.tables import Tables
 
 ROW_COLUMNS = ["site_id", "point_id", "date_value", "time_value", "numeric_value"]
@@ -19,7 +18,8 @@ def _targets(t: Tables, settings: Settings) -> DataFrame:
 
 
 def _stale(t: Tables, settings: Settings) -> DataFrame:
-    return D.stale_degree_days(_targets(t, settings), point_daily_markers(t.trend_log))
+    targets = _targets(t, settings)
+    return D.stale_degree_days(targets, D.linked_day_activity(targets, t.trend_log, settings))
 
 
 def base_temperatures(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -34,7 +34,7 @@ def degree_day_targets(spark: SparkSession, tables_dir: str, settings: Settings
 
 def stale_degree_days(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Link-days whose stored degree day is missing or older than the anchor data."""
-    return _stale(Tables(spark, tables_dir), settings).drop("anchor_point_id")
+    return _stale(Tables(spark, tables_dir), settings).drop("anchor_point_id", "_sum", "_n")
 
 
 def stale_anchor_readings(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -45,9 +45,7 @@ def stale_anchor_readings(spark: SparkSession, tables_dir: str, settings: Settin
 
 def anchor_daily_means(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Daily mean per dependent point and stale day, pooled over its stale stations."""
-    t = Tables(spark, tables_dir)
-    stale = _stale(t, settings)
-    return D.pooled_daily_means(stale, D.anchor_day_sums(t.trend_log, settings, stale))
+    return D.pooled_daily_means(_stale(Tables(spark, tables_dir), settings))
 
 
 def refresh_rows(t: Tables, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -71,7 +69,7 @@ def heating_degree_days(spark: SparkSession, tables_dir: str, settings: Settings
 def refresh_degree_days(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Degree-day rows for every point and day with a stale link.
 
-    The writing form is :func:`seriesflow.plans.runs.refresh_derived`, which stages the
+    The writing form is :func:`seriesflow.plans.runs.refresh_degree_days_into`, which stages the
     rows and upserts the numbers into the readings it read.
     """
     return refresh_rows(Tables(spark, tables_dir), settings).select(*ROW_COLUMNS)
