@@ -23,7 +23,7 @@ from seriesflow.operators import stations as S
 from seriesflow.operators.catalog import max_point_id
 from seriesflow.operators.merge import READINGS_KEY
 from seriesflow.session import new_workspace
-from seriesflow.sources.store import TableStore, copy_tables
+from seriesflow.sources.store import TableStore
 from seriesflow.sources.tables import Tables
 from seriesflow.sources.transport import LandedTransport
 
@@ -33,12 +33,15 @@ class RunFailed(RuntimeError):
 
 
 def workspace_store(spark: SparkSession, tables_dir: str, job: str) -> TableStore:
-    """A store holding a copy of the tables, under the shared checkpoint folder.
+    """A store over the tables that keeps its changes under the shared checkpoint folder.
 
     Used when the source tables must stay untouched (replays, audits, tests). A
     production run opens a :class:`TableStore` on the live folder instead.
     """
-    return copy_tables(spark, tables_dir, new_workspace(spark, job))
+    store = TableStore(spark, new_workspace(spark, job), base=tables_dir)
+    if not store.exists("point_daily"):
+        store.rebuild_markers()
+    return store
 
 
 def _utc(as_of: dt.datetime) -> dt.datetime:
@@ -194,7 +197,7 @@ def land_responses(store: TableStore, as_of: dt.datetime, transport, settings: S
 
     They are staged first, so that later reads do not call the API again. Returns how many came.
     """
-    with store.staged(fetch_weather_payloads(store.spark, store.root, as_of, settings, transport)) as fetched:
+    with store.staged(fetch_responses(store.tables(), as_of, settings, transport)) as fetched:
         store.append("weather_payloads", fetched)
         return fetched.count()
 
@@ -241,9 +244,9 @@ def daily_refresh(
 def daily_weather_refresh(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Run the whole daily refresh on a copy of the tables and report rows per stage.
+    """Run the whole daily refresh over the tables and report rows per stage.
 
-    The copy lives under the shared checkpoint folder, so the source tables are left
+    Changes go to the shared checkpoint folder, so the source tables are left
     as they are. Failed stations appear in the report instead of raising.
     """
     store = workspace_store(spark, tables_dir, "daily")
@@ -263,7 +266,11 @@ def fetch_weather_payloads(
     (no network); pass an :class:`~seriesflow.sources.transport.HttpTransport` to call
     the API. Requests run in date order per station and stop after a failure.
     """
-    t = Tables(spark, tables_dir)
+    return fetch_responses(Tables(spark, tables_dir), as_of, settings, transport)
+
+
+def fetch_responses(t: Tables, as_of: dt.datetime, settings: Settings = DEFAULT_SETTINGS, transport=None) -> DataFrame:
+    """:func:`fetch_weather_payloads` over tables that are open already."""
     missing = S.missing_station_days(t.weather_stations, t.trend_log, t.date_dim, as_of, settings)
     plan = S.plan_requests(missing, t.weather_stations, settings)
     if settings.max_calls is not None:

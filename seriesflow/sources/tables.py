@@ -8,6 +8,8 @@ example ``trend_log`` partitioned by ``date_value``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -114,23 +116,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Tables:
     """Lazy accessors for the tables under one root folder.
 
-    Attribute access reads the table once per ``Tables`` object; overrides let a job
-    substitute a DataFrame it derived itself (for example readings after an upsert).
+    Attribute access reads the table once per ``Tables`` object. ``read`` replaces the plain
+    reader, for tables that do not lie in one folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str, **overrides: DataFrame):
-        self.spark = spark
-        self.root = root
-        self._frames: dict[str, DataFrame] = dict(overrides)
+    def __init__(self, spark: SparkSession, root: str, read: Callable[[str], DataFrame] | None = None):
+        self._read = read or (lambda name: read_table(spark, root, name))
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.root, name)
+            self._frames[name] = self._read(name)
         return self._frames[name]
-
-    def with_frames(self, **frames: DataFrame) -> "Tables":
-        merged = dict(self._frames)
-        merged.update(frames)
-        return Tables(self.spark, self.root, **merged)

@@ -5,8 +5,11 @@ recomputed, and only the derived rows those point-days can change are recomputed
 for degree days, the dependent points linked to a touched anchor day or touched
 themselves; for aliases, the targets of a touched source day or touched themselves.
 The result tables hold, per key, the current result of the batch job over everything
-streamed so far; rows that are no longer stale are taken out. Recomputed values can
-also be upserted into a target store's readings (numbers only).
+streamed so far; rows that are no longer stale are taken out.
+
+Results are also upserted into a target store's readings (numbers only). A run over what has
+landed does so once at its end, so that no value computed from half of a day's readings is
+left there; a run without end does so after every micro-batch.
 """
 
 from __future__ import annotations
@@ -20,8 +23,9 @@ from seriesflow.operators import aliases as A
 from seriesflow.operators import degree_days as D
 from seriesflow.operators.catalog import max_point_id
 from seriesflow.operators.markers import point_day_activity
+from seriesflow.plans.runs import workspace_store
 from seriesflow.session import new_workspace
-from seriesflow.sources.store import TableStore, copy_tables
+from seriesflow.sources.store import TableStore
 from seriesflow.streaming.common import (
     ensure_table, null_if_created, read_view, replace_groups, run_batches, stream_of, touched_point_days,
 )
@@ -48,6 +52,16 @@ ALIAS_SCHEMA = T.StructType([
 CREATED = "stream_created_alias_points"
 
 
+def write_back(target: TableStore, results: DataFrame) -> int:
+    """Upsert those results whose number the target's readings lack; returns how many."""
+    key = ["site_id", "point_id", "date_value", "time_value"]
+    stored = target.read("trend_log").select(*key, F.struct("numeric_value").alias("_stored"))
+    changed = results.join(stored, key, "left").where(
+        F.col("_stored").isNull() | ~F.col("_stored.numeric_value").eqNullSafe(F.col("numeric_value"))
+    )
+    return target.upsert_values(changed.select(*key, "numeric_value"))
+
+
 def _on_dates(frame: DataFrame, days: DataFrame) -> DataFrame:
     return frame.join(days.select("date_value").distinct(), "date_value", "left_semi")
 
@@ -77,8 +91,12 @@ def apply_degree_batch(
 def degree_day_stream(store: TableStore, stream: DataFrame, settings: Settings = DEFAULT_SETTINGS,
                       target: TableStore | None = None, checkpoint: str | None = None, available_now: bool = True):
     ensure_table(store, DEGREE_VIEW, DEGREE_SCHEMA)
-    return run_batches(stream, store, "degree_days",
-                       lambda b, _: apply_degree_batch(store, b, settings, target), checkpoint, available_now)
+    each_batch = None if available_now else target
+    query = run_batches(stream, store, "degree_days",
+                        lambda b, _: apply_degree_batch(store, b, settings, each_batch), checkpoint, available_now)
+    if available_now and target is not None:
+        write_back(target, read_view(store, DEGREE_VIEW, DEGREE_SCHEMA))
+    return query
 
 
 def apply_alias_batch(
@@ -101,7 +119,9 @@ def apply_alias_batch(
         touched.withColumnRenamed("point_id", "target_point_id"), "target_point_id"
     )
     new_targets = pairs.join(created.select(F.col("point_id").alias("target_point_id")), "target_point_id", "left_semi")
-    all_days = point_day_activity(readings, settings).where("has_weather").select(
+    new_sources = new_targets.select(F.col("source_point_id").alias("point_id")).distinct()
+    of_new = readings.join(new_sources, "point_id", "left_semi")
+    all_days = point_day_activity(of_new, settings).where("has_weather").select(
         F.col("point_id").alias("source_point_id"), "date_value"
     )
     for_created = new_targets.join(all_days, "source_point_id").select("target_point_id", "date_value")
@@ -117,22 +137,33 @@ def apply_alias_batch(
     replace_groups(store, ALIAS_VIEW, ALIAS_SCHEMA, affected.withColumnRenamed("target_point_id", "point_id"),
                    rows, ["point_id", "date_value"])
     if target is not None:
+        add_points(target, store)
         target.upsert_values(rows)
 
 
+def add_points(target: TableStore, store: TableStore) -> int:
+    """Add the alias points that ``store`` created to the target's catalogue, each once."""
+    created = store.spark.read.schema("point_id long").parquet(f"{store.root}/{CREATED}.parquet")
+    new = store.read("trend_points").join(created, "point_id", "left_semi")
+    return target.append_points(new.join(target.read("trend_points"), "point_id", "left_anti"))
+
+
 def alias_stream(store: TableStore, stream: DataFrame, settings: Settings = DEFAULT_SETTINGS,
                  target: TableStore | None = None, checkpoint: str | None = None, available_now: bool = True):
     ensure_table(store, ALIAS_VIEW, ALIAS_SCHEMA)
     store.spark.createDataFrame([], "point_id long").write.mode("append").parquet(f"{store.root}/{CREATED}.parquet")
-    return run_batches(stream, store, "aliases",
-                       lambda b, _: apply_alias_batch(store, b, settings, target), checkpoint, available_now)
+    each_batch = None if available_now else target
+    query = run_batches(stream, store, "aliases",
+                        lambda b, _: apply_alias_batch(store, b, settings, each_batch), checkpoint, available_now)
+    if available_now and target is not None:
+        add_points(target, store)
+        write_back(target, read_view(store, ALIAS_VIEW, ALIAS_SCHEMA))
+    return query
 
 
 def _mirror(spark: SparkSession, tables_dir: str, job: str) -> TableStore:
-    """A store with the dimension tables copied and empty readings, filled by the stream."""
-    store = copy_tables(spark, tables_dir, new_workspace(spark, job), [
-        "weather_stations", "trend_points", "point_meta", "degree_day_points", "building_stations", "building_dim",
-    ])
+    """A store over the small tables with readings of its own, which the stream fills."""
+    store = TableStore(spark, new_workspace(spark, job), base=tables_dir, not_from_base=("trend_log", "point_daily"))
     store.empty_table("trend_log")
     store.empty_table("point_daily")
     return store
@@ -141,9 +172,13 @@ def _mirror(spark: SparkSession, tables_dir: str, job: str) -> TableStore:
 def stream_refresh_degree_days(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Degree days kept current while the readings under ``tables_dir`` are streamed in."""
+    """Degree days kept current while the readings under ``tables_dir`` are streamed in.
+
+    They are upserted into a store over those tables, which stay as they are.
+    """
     store = _mirror(spark, tables_dir, "stream-degree-days")
-    degree_day_stream(store, stream_of(spark, tables_dir, "trend_log", max_files_per_trigger), settings)
+    target = workspace_store(spark, tables_dir, "degree-days-written")
+    degree_day_stream(store, stream_of(spark, tables_dir, "trend_log", max_files_per_trigger), settings, target)
     return read_view(store, DEGREE_VIEW, DEGREE_SCHEMA).select(
         "site_id", "point_id", "date_value", "time_value", "numeric_value"
     )
@@ -157,7 +192,8 @@ def stream_sync_aliases(
     ``point_id`` is NULL for alias points this job created.
     """
     store = _mirror(spark, tables_dir, "stream-aliases")
-    alias_stream(store, stream_of(spark, tables_dir, "trend_log", max_files_per_trigger), settings)
+    target = workspace_store(spark, tables_dir, "aliases-written")
+    alias_stream(store, stream_of(spark, tables_dir, "trend_log", max_files_per_trigger), settings, target)
     created = spark.read.schema("point_id long").parquet(f"{store.root}/{CREATED}.parquet")
     return null_if_created(read_view(store, ALIAS_VIEW, ALIAS_SCHEMA), created).select(
         "building_id", "class_id", "site_id", "point_id", "date_value", "time_value", "numeric_value"
