@@ -38,30 +38,29 @@ def workspace_store(spark: SparkSession, tables_dir: str, job: str) -> TableStor
     Used when the source tables must stay untouched (replays, audits, tests). A
     production run opens a :class:`TableStore` on the live folder instead.
     """
-    store = TableStore(spark, new_workspace(spark, job), base=tables_dir)
-    if not store.exists("point_daily"):
-        store.rebuild_markers()
-    return store
+    return TableStore(spark, new_workspace(spark, job), base=tables_dir)
 
 
 def _utc(as_of: dt.datetime) -> dt.datetime:
     return as_of.replace(tzinfo=dt.timezone.utc) if as_of.tzinfo is None else as_of
 
 
-def next_write_time(store: TableStore, floor: dt.datetime | None = None) -> dt.datetime:
-    """A write time later than every stored ``loaded_at`` (and than ``floor``)."""
+def next_write_time(store: TableStore, previous: dt.datetime | None = None) -> dt.datetime:
+    """A write time later than every stored one, so that rows written with it are fresh.
+
+    ``previous`` is the last write time of the same run, which is later than all others
+    already; with it, the stored times need not be read again.
+    """
+    now = dt.datetime.now(dt.timezone.utc)
+    if previous is not None:
+        return max(now, _utc(previous) + dt.timedelta(seconds=1))
     # As a number: a timestamp would come back in the time zone of this process.
-    if store.exists("point_daily"):
-        newest = store.read("point_daily").agg(F.max(F.unix_micros("new_records")))
-    else:
-        newest = store.read("trend_log").agg(F.max(F.unix_micros("loaded_at")))
-    latest = newest.first()[0]
-    candidates = [dt.datetime.now(dt.timezone.utc)]
-    if latest is not None:
-        candidates.append(dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=latest, seconds=1))
-    if floor is not None:
-        candidates.append(_utc(floor) + dt.timedelta(seconds=1))
-    return max(candidates)
+    newest = store.read("point_daily") if store.exists("point_daily") else store.read("trend_log")
+    column = "new_records" if "new_records" in newest.columns else "loaded_at"
+    latest = newest.agg(F.max(F.unix_micros(column))).first()[0]
+    if latest is None:
+        return now
+    return max(now, dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=latest, seconds=1))
 
 
 # collection --------------------------------------------------------------------------
@@ -222,7 +221,8 @@ def daily_refresh(
         land_responses(store, as_of, transport, settings)
     write_time = next_write_time(store)
     status = collect_weather(store, as_of, settings, payloads, write_time)
-    degree = refresh_degree_days_into(store, settings, next_write_time(store, write_time))
+    write_time = next_write_time(store, write_time)
+    degree = refresh_degree_days_into(store, settings, write_time)
     aliases, created = sync_aliases_into(store, settings, next_write_time(store, write_time))
     failed = status.where(~F.col("ok")).count()
     report = spark.createDataFrame(
@@ -355,7 +355,8 @@ def derived_refresh_to_fixpoint(
         degree = refresh_degree_days_into(store, settings, write_time)
         points = store.read("trend_points").select("point_id", "building_id", "class_id")
         degree_rows = degree.drop("class_id").join(points, "point_id")
-        aliases, created = sync_aliases_into(store, settings, next_write_time(store, write_time))
+        write_time = next_write_time(store, write_time)
+        aliases, created = sync_aliases_into(store, settings, write_time)
         created_ids.append(created.select("point_id"))
         n = degree.count() + aliases.count()
         if n == 0:

@@ -9,7 +9,7 @@ from seriesflow.plans import runs
 from seriesflow.sources.store import TableStore
 from seriesflow.sources.tables import SCHEMAS
 from seriesflow.sources.transport import HttpTransport
-from tests.builders import body, frame, hourly
+from tests.builders import body, frame, hourly, payload_rows
 
 D1, D2 = dt.date(2024, 1, 15), dt.date(2024, 1, 16)
 AS_OF = dt.datetime(2024, 1, 18, 0, 0, 5)
@@ -78,3 +78,26 @@ def test_run_raises_after_its_writes(store):
     with pytest.raises(runs.RunFailed):
         runs.daily_refresh(store, AS_OF, payloads=failed)
     assert {r.station_id: r.last_run for r in store.read("weather_stations").collect()} == {1: AS_OF, 2: AS_OF}
+
+
+def test_backfill_fills_the_oldest_days_first_under_its_budget(spark, store):
+    bodies = [(1, D1, 200, body("UTC", hourly(1705276800, 24))), (1, D2, 200, body("UTC", hourly(1705363200, 24))),
+              (2, D2, 200, body("UTC", hourly(1705363200, 24)))]
+    store.write("weather_payloads", payload_rows(spark, bodies))
+    filled = runs.backfill_under_call_budget(spark, store.root, AS_OF, max_calls=2, store=store)
+    # Station 2 has no response for the first day, so that day takes up a call in every pass.
+    assert {(r.station_id, r.date_value): r.pass_no for r in filled.collect()} == {(1, D1): 1, (1, D2): 2, (2, D2): 3}
+
+
+def test_fixpoint_carries_a_degree_day_on_into_its_alias(spark, store):
+    """The degree-day point of the weather site is itself a source of the building's alias."""
+    store.write("trend_points", frame(spark, "trend_points", [
+        (3, 140, "QABC-temp", 13, None, None, False), (20, 140, "QABC-heating", 621, None, None, False),
+        (30, 142, "Hall heating", 621, 7, 7, False), (31, 142, "Hall temp", 13, 7, 1, False)]))
+    loaded = dt.datetime(2024, 1, 17, tzinfo=dt.timezone.utc)
+    store.write("trend_log", frame(spark, "trend_log", [(140, 3, D1, "05:00:00", "50.0", 50.0, loaded)]))
+    store.rebuild_markers()
+    rows = runs.derived_refresh_to_fixpoint(spark, store.root, store=store).collect()
+    assert {(r.site_id, r.point_id, r.building_id, r.date_value, r.time_value, r.numeric_value) for r in rows} == {
+        (140, 20, None, D1, "00:00:00", 15.0), (142, 30, 7, D1, "00:00:00", 15.0)}
+    assert runs.derived_refresh_to_fixpoint(spark, store.root, store=store).count() == 0
