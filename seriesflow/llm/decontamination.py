@@ -20,6 +20,7 @@ from seriesflow.llm.staging import Stage
 from seriesflow.llm.words import blocks, mix, split_words
 
 FEATURES = 1 << 13
+BEGIN = 1 << 15  # added to the first feature of a passage
 RANK = 128
 STEP = 24  # words; passages begin at every step
 NEAR = 0.25  # cosine from which a pair is checked, at most; unrelated passages scatter by 1 / sqrt(RANK)
@@ -36,14 +37,14 @@ class Item:
     answer: set[int]
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = 0.6, sample: int = 5000, item_block: int = 5000) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = 0.6, item_block: int = 5000) -> DataFrame:
     """Find the items of (item_id, text) in the documents of (doc_id, text).
 
     A document leaks an item if a passage has at least ``overlap`` of its words in the same
     order and at least half of its answer words. Case does not matter. Items of fewer than
     ``SHORT_WORDS`` words must occur whole; long items are searched in parts. Returns one row
     per document and item: doc_id, item_id, similarity (cosine) and overlap, both the best
-    found. Null and empty texts match nothing. The latent space is fitted on ``sample``
+    found. Null and empty texts match nothing. The latent space is fitted on all
     documents; every passage of every document is searched, for ``item_block`` items at a time.
     """
     spark = docs.sparkSession
@@ -53,7 +54,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = 0.6, sample:
     found = spark.createDataFrame([], "doc_id long, item_id long, similarity double, overlap double")
     if not count:
         return found
-    space, rarity = fit_space(docs, sample)
+    space, rarity = fit_space(docs)
     blocks_ = -(-count // item_block)
     for i in range(blocks_):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks_)) == i).toArrow()
@@ -62,27 +63,29 @@ def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = 0.6, sample:
     return found.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), F.max("overlap").alias("overlap"))
 
 
-def fit_space(docs: DataFrame, sample: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+def fit_space(docs: DataFrame, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """Project hashed words to the latent space; also how rare each hashed word is.
 
-    Fitted on the passages of ``sample`` documents, those with the smallest hash of their id.
-    Each product of the TF-IDF table, its transpose and a thin matrix is summed over tasks.
+    Fitted on the passages of all documents. Each product of the TF-IDF table, its transpose
+    and a thin matrix is summed over tasks.
     """
-    # The bounded list of ids is broadcast, so texts are not moved to be chosen.
-    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
-    texts = Stage(docs.sparkSession, "latent").save(docs.join(F.broadcast(ids), "doc_id").select("text").repartition(16), "sample")
+    # The sums of a task have a fixed size, so their number follows the cores, not the files.
+    tasks = max(16, docs.sparkSession.sparkContext.defaultParallelism)
+    passages = Stage(docs.sparkSession, "latent").save(docs.select("text").mapInArrow(_passages, "features binary"), "passages").coalesce(tasks)
     counts = np.zeros(FEATURES)
-    for row in texts.mapInArrow(_count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).collect():
+    for row in passages.mapInArrow(_count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).collect():
         counts[row["feature"]] = row["n"]
     rarity = np.log((counts.sum() + FEATURES) / (counts + 1))
     rarity = np.maximum(rarity - np.log(200), 0.05).astype(np.float32)  # words that fill every text say little
     basis = np.random.default_rng(seed).standard_normal((FEATURES, RANK))
     for _ in range(2):
-        basis = np.linalg.qr(_gram_times(texts, rarity, basis))[0]
-    product = basis.T @ _gram_times(texts, rarity, basis)
+        basis = np.linalg.qr(_gram_times(passages, rarity, basis))[0]
+    product = _gram_times(passages, rarity, basis, within=True)
     values, turn = np.linalg.eigh((product + product.T) / 2)
-    # Directions are scaled alike, so that what all texts share does not drown the rest.
-    scale = 1 / np.sqrt(np.maximum(values, max(values.max(), 1e-9) * 1e-6))
+    # Directions are scaled alike, so that what all texts share does not drown the rest. Those
+    # in which no passage reaches, as in a small corpus, say nothing and go.
+    least = max(values.max(), 1e-9) * 1e-6
+    scale = np.where(values > least, 1 / np.sqrt(np.maximum(values, least)), 0)
     return (rarity[:, None] * (basis @ turn * scale)).astype(np.float32), rarity
 
 
@@ -90,50 +93,94 @@ def _features(hashes: np.ndarray) -> np.ndarray:
     return (mix(hashes) >> np.uint64(64 - 13)).astype(np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(FEATURES, np.int64)
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct features of each passage of a text, as 16-bit numbers; ``BEGIN`` marks a passage's first.
+
+    A feature counts once in a passage, so that texts which repeat one word do not make up
+    the leading directions.
+    """
     for batch in batches:
         for block in blocks(batch):
-            total += np.bincount(_features(split_words(block.column("text"), lower=True).hash), minlength=FEATURES)
+            words = split_words(block.column("text"), lower=True)
+            per_doc = -(-np.diff(words.first) // (2 * STEP))
+            first, doc = np.cumsum(per_doc) - per_doc, words.doc
+            key = (first[doc] + (np.arange(len(doc)) - words.first[doc]) // (2 * STEP)) * FEATURES + _features(words.hash)
+            key.sort()
+            row, feature = np.divmod(key[np.diff(key, prepend=-1) > 0], FEATURES)
+            ends = 2 * np.searchsorted(row, first + per_doc)
+            marked = (feature + BEGIN * (np.diff(row, prepend=-1) > 0)).astype("<u2")
+            offsets = pa.py_buffer(np.append(0, ends).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(marked)])], ["features"])
+
+
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """What ``_passages`` gives, as one array for each block of texts."""
+    for batch in batches:
+        for block in blocks(batch, "features"):
+            marked = np.frombuffer(b"".join(block.column("features").to_pylist()), "<u2")
+            if len(marked):
+                yield marked
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(FEATURES, np.int64)
+    for marked in _marked(batches):
+        total += np.bincount(marked % BEGIN, minlength=FEATURES)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES), pa.int32()), pa.array(total)], ["feature", "n"])
 
 
-def _gram_times(texts: DataFrame, rarity: np.ndarray, basis: np.ndarray, slices: int = 16) -> np.ndarray:
-    """The TF-IDF table's transpose times the table times ``basis``; tasks send partial sums."""
-    shared = texts.sparkSession.sparkContext.broadcast((rarity, basis.astype(np.float32)))
+def _sum_rows(table: np.ndarray, at: np.ndarray, group: np.ndarray, groups: int, width: int) -> np.ndarray:
+    """Sum of the rows ``at`` of a table for each group; ``group`` is sorted.
+
+    Groups are filled up to pieces of ``width`` rows, and few pieces are fetched at a time, so
+    that they stay in the processor's cache.
+    """
+    table = np.concatenate([table, np.zeros((1, table.shape[1]), table.dtype)])
+    size = np.bincount(group, minlength=groups)
+    pieces = -(-size // width)
+    rows = np.full(pieces.sum() * width, len(table) - 1)
+    rows[np.arange(len(group)) + np.repeat((np.cumsum(pieces) - pieces) * width - np.cumsum(size) + size, size)] = at
+    sums, ones, step = np.empty((pieces.sum(), table.shape[1]), table.dtype), np.ones((1, width), table.dtype), max(1, 2048 // width)
+    for a in range(0, len(sums), step):
+        part = table.take(rows[a * width : (a + step) * width], axis=0, mode="clip")
+        np.matmul(ones, part.reshape(-1, width, table.shape[1]), out=sums[a : a + step, None])
+    total = np.zeros((groups, table.shape[1]), table.dtype)
+    if len(sums):
+        total[pieces > 0] = np.add.reduceat(sums, (np.cumsum(pieces) - pieces)[pieces > 0])
+    return total
+
+
+def _gram_times(passages: DataFrame, rarity: np.ndarray, basis: np.ndarray, within: bool = False, slices: int = 16) -> np.ndarray:
+    """The TF-IDF table's transpose times the table times ``basis``; tasks send partial sums.
+
+    Passages have unit length. With ``within``, the result is multiplied by the transpose of ``basis``.
+    """
+    shared = passages.sparkSession.sparkContext.broadcast((rarity, (rarity[:, None] * basis).astype(np.float32)))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight, matrix = shared.value
-        total = np.zeros_like(matrix)
-        for batch in batches:
-            for block in blocks(batch, limit=TEXT_BLOCK_BYTES):
-                words = split_words(block.column("text"), lower=True)
-                if not len(words.hash):
-                    continue
-                feature, doc = _features(words.hash), words.doc
-                passage = (np.arange(len(doc)) - words.first[doc]) // (2 * STEP)
-                new = np.ones(len(doc), bool)
-                new[1:] = (doc[1:] != doc[:-1]) | (passage[1:] != passage[:-1])
-                # A feature counts once in a passage, and passages have unit length, so that
-                # texts which repeat one word do not make up the leading directions.
-                row, feature = np.divmod(np.unique((np.cumsum(new) - 1) * FEATURES + feature), FEATURES)
-                begin = np.flatnonzero(np.diff(row, prepend=-1))
-                length = np.add.reduceat(weight[feature] ** 2, begin)
-                image = np.add.reduceat(matrix[feature] * weight[feature, None], begin) / length[:, None]
+        total = np.zeros((RANK if within else FEATURES, RANK))
+        for marked in _marked(batches):
+            row, feature = np.cumsum(marked >= BEGIN) - 1, marked % BEGIN
+            image = _sum_rows(matrix, feature, row, row[-1] + 1, 2 * STEP)
+            scaled = image / np.bincount(row, weight[feature] ** 2)[:, None].astype(np.float32)
+            if within:
+                total += image.T @ scaled
+            else:
                 order = np.argsort(feature, kind="stable")
-                at = np.flatnonzero(np.diff(feature[order], prepend=-1))
-                total[feature[order][at]] += np.add.reduceat(image[row[order]], at)
-        total *= weight[:, None]
-        parts = [p.tobytes() for p in np.split(total, slices)]
+                total += _sum_rows(scaled, row[order], feature[order], FEATURES, 32)
+        if not within:
+            total *= weight[:, None]
+        parts = [p.astype(np.float32).tobytes() for p in np.split(total, slices)]
         yield pa.RecordBatch.from_arrays([pa.array(range(slices), pa.int32()), pa.array(parts, pa.binary())], ["slice", "sums"])
 
     def add(table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(s, np.float32).astype(float) for s in table.column("sums").to_pylist())
         return pa.table({"slice": table.column("slice")[:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
-    sums = texts.mapInArrow(multiply, "slice int, sums binary").groupBy("slice").applyInArrow(add, "slice int, sums binary")
+    sums = passages.mapInArrow(multiply, "slice int, sums binary").groupBy("slice").applyInArrow(add, "slice int, sums binary")
     rows = sorted((r["slice"], bytes(r["sums"])) for r in sums.collect())
-    return np.concatenate([np.frombuffer(s) for _, s in rows]).reshape(basis.shape)
+    return np.concatenate([np.frombuffer(s) for _, s in rows]).reshape(-1, RANK) if rows else np.zeros((RANK if within else FEATURES, RANK))
 
 
 def _parts(table: pa.Table, rarity: np.ndarray) -> list[Item]:

@@ -6,11 +6,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from seriesflow.llm import decontamination, language, minhash, packing, sharding, substring, token_files, topk, toxicity, warc
 from seriesflow.llm.jobs import default_vocabulary
+from seriesflow.llm.words import split_words
 
 random.seed(5)
 VOCABULARY = [f"w{i}" for i in range(400)]
@@ -164,6 +166,17 @@ def test_leaks_are_found_whole_and_paraphrased(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(10, 1), (11, 2), (12, 3)}
 
 
+def test_word_rarity_comes_from_all_documents(spark):
+    # More documents than any fixed sample would hold; the last word is frequent in a few of them only.
+    docs = spark.range(0, 12000, 1, 4).selectExpr("id as doc_id", "if(id % 3 = 0, 'Common other', 'common') as text")
+    space, rarity = decontamination.fit_space(docs)
+    counts = np.zeros(decontamination.FEATURES)
+    for word, n in (("common", 12000), ("other", 4000)):
+        counts[decontamination._features(split_words(pa.array([word])).hash)] += n
+    want = np.log((16000 + len(counts)) / (counts + 1)) - np.log(200)
+    assert np.allclose(rarity, np.maximum(want, 0.05), atol=1e-4) and np.isfinite(space).all()
+
+
 def test_shards_level_bytes_and_keep_equal_texts_together(spark):
     texts = [" ".join(_words(random.randint(0, 60))) for _ in range(600)] + ["copy"] * 50 + [None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -181,7 +194,6 @@ def test_shards_level_bytes_and_keep_equal_texts_together(spark):
 def test_lexicon_sees_through_disguise_and_minds_exceptions():
     # Made-up insult and phrases.
     lexicon = toxicity.Lexicon({"blorp": 5.0}, ["happy blorp"])
-    import pyarrow as pa
     text, begins, words = toxicity.fold(pa.array(["you BL0RP", "blоrping blörp", "happy blorp", "a b", None, ""]))
     assert lexicon.weigh(text, begins)[0].tolist() == [1, 2, 0, 0, 0, 0] and words.tolist() == [2, 2, 2, 2, 0, 0]
 
