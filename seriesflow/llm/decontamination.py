@@ -3,7 +3,8 @@
 Passages of documents and benchmark items are compared in a latent space: the leading singular
 vectors of the TF-IDF table of passages, found by a distributed randomised decomposition.
 Pairs that are near in it are confirmed by their longest common subsequence of words and by
-the answer words, the rarest ones of the item.
+the answer words, the rarest ones of the item. Word-for-word copies are found by hashes of whole
+items, whatever stands around them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm.staging import Stage
-from seriesflow.llm.words import blocks, mix, split_words
+from seriesflow.llm.words import Words, blocks, mix, ngram_hashes, segment_hash, split_words
 
 FEATURES = 1 << 13
 BEGIN = 1 << 15  # added to the first feature of a passage
@@ -44,7 +45,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = 0.6, item_blo
     order and at least half of its answer words. Case does not matter. Items of fewer than
     ``SHORT_WORDS`` words must occur whole; long items are searched in parts. Returns one row
     per document and item: doc_id, item_id, similarity (cosine) and overlap, both the best
-    found. Null and empty texts match nothing. The latent space is fitted on all
+    found, and both 1 for a word-for-word copy. Null and empty texts match nothing. The latent space is fitted on all
     documents; every passage of every document is searched, for ``item_block`` items at a time.
     """
     spark = docs.sparkSession
@@ -135,15 +136,15 @@ def _sum_rows(table: np.ndarray, at: np.ndarray, group: np.ndarray, groups: int,
     Groups are filled up to pieces of ``width`` rows, and few pieces are fetched at a time, so
     that they stay in the processor's cache.
     """
-    table = np.concatenate([table, np.zeros((1, table.shape[1]), table.dtype)])
     size = np.bincount(group, minlength=groups)
     pieces = -(-size // width)
-    rows = np.full(pieces.sum() * width, len(table) - 1)
-    rows[np.arange(len(group)) + np.repeat((np.cumsum(pieces) - pieces) * width - np.cumsum(size) + size, size)] = at
-    sums, ones, step = np.empty((pieces.sum(), table.shape[1]), table.dtype), np.ones((1, width), table.dtype), max(1, 2048 // width)
+    rows, used = np.zeros(pieces.sum() * width, np.int64), np.zeros((pieces.sum(), 1, width), table.dtype)
+    place = np.arange(len(group)) + np.repeat((np.cumsum(pieces) - pieces) * width - np.cumsum(size) + size, size)
+    rows[place], used.reshape(-1)[place] = at, 1
+    sums, step = np.empty((len(used), table.shape[1]), table.dtype), max(1, 2048 // width)
     for a in range(0, len(sums), step):
         part = table.take(rows[a * width : (a + step) * width], axis=0, mode="clip")
-        np.matmul(ones, part.reshape(-1, width, table.shape[1]), out=sums[a : a + step, None])
+        np.matmul(used[a : a + step], part.reshape(-1, width, table.shape[1]), out=sums[a : a + step, None])
     total = np.zeros((groups, table.shape[1]), table.dtype)
     if len(sums):
         total[pieces > 0] = np.add.reduceat(sums, (np.cumsum(pieces) - pieces)[pieces > 0])
@@ -203,25 +204,22 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def _search(batches: Iterator[pa.RecordBatch], space: np.ndarray, items: list[Item], overlap: float) -> Iterator[pa.RecordBatch]:
     # Passages of two steps hold any item of one step whole; those of four hold any of three.
     scales = [_Scale(steps, own, space) for steps, own in (
-        (2, [i for i in items if len(i.words) <= STEP]), (4, [i for i in items if len(i.words) > STEP]),
+        (2, [i for i in items if SHORT_WORDS <= len(i.words) <= STEP]), (4, [i for i in items if len(i.words) > STEP]),
     ) if own]
-    padded = np.concatenate([space, np.zeros((1, RANK), np.float32)])
+    copies = _Copies(items)
     for batch in batches:
         for block in blocks(batch, limit=TEXT_BLOCK_BYTES):
             words = split_words(block.column("text"), lower=True)
             per_doc = -(-np.diff(words.first) // STEP)
             if not per_doc.sum():
                 continue
-            # Every text is filled up to whole steps, so steps are rows of equal length.
             doc, first = np.repeat(np.arange(len(per_doc)), per_doc), np.cumsum(per_doc) - per_doc
-            place = np.arange(len(words.hash)) + np.repeat(first * STEP - words.first[:-1], np.diff(words.first))
-            feature = np.full(len(doc) * STEP, FEATURES)
-            feature[place] = _features(words.hash)
-            sums = padded[feature].reshape(-1, STEP, RANK).sum(axis=1)
+            step = first[words.doc] + (np.arange(len(words.hash)) - words.first[words.doc]) // STEP
+            passages = _passage_sums(step, _features(words.hash), doc, space, [scale.steps for scale in scales])
             begin = words.first[doc] + STEP * (np.arange(len(doc)) - first[doc])
-            rows = []
+            rows = [(d, item, 1.0, 1.0) for d, item in copies.find(words)]
             for scale in scales:
-                for p, i, cosine in scale.candidates(sums, doc, words.hash, place // STEP):
+                for p, i, cosine in scale.candidates(passages[scale.steps], doc, words.hash, step):
                     passage = words.hash[begin[p] : min(begin[p] + scale.steps * STEP, words.first[doc[p] + 1])]
                     share = _common(scale.items[i].words, scale.places[i], passage.tolist())
                     if share >= overlap:
@@ -234,12 +232,76 @@ def _search(batches: Iterator[pa.RecordBatch], space: np.ndarray, items: list[It
                 )
 
 
+def _passage_sums(step: np.ndarray, feature: np.ndarray, doc: np.ndarray, space: np.ndarray, lengths: list[int]) -> dict[int, np.ndarray]:
+    """Latent sums of the passages that begin at each step, for each length in steps.
+
+    A feature counts once in a passage, so that a repeated word does not drown the others.
+    ``step`` has the step of each word, ``doc`` the text of each step.
+    """
+    steps, most = len(doc), max(lengths, default=0)
+    key = feature * steps + step
+    key.sort()
+    feature, step = np.divmod(key[np.diff(key, prepend=-1) > 0], steps)
+    # Steps since the same text last had the feature: passages that begin before count it there.
+    since = np.full(len(step), most)
+    again = 1 + np.flatnonzero((feature[1:] == feature[:-1]) & (doc[step[1:]] == doc[step[:-1]]))
+    since[again] = np.minimum(step[again] - step[again - 1], most)
+    order = np.argsort(step, kind="stable")
+    step, feature, since = step[order], feature[order], since[order]
+    sums = _sum_rows(space, feature, step, steps, STEP)
+    total, found = sums.copy(), {}
+    for k in range(1, most + 1):
+        if k in lengths:
+            found[k] = total.copy()
+        if k < most:
+            old = since == k
+            sums -= _sum_rows(space, feature[old], step[old], steps, 8)
+            total[:-k] += np.where((doc[k:] == doc[:-k])[:, None], sums[k:], 0)
+    return found
+
+
+class _Copies:
+    """Finds items word for word: by the hash of their first words, then by that of the whole."""
+
+    def __init__(self, items: list[Item]):
+        whole: dict[tuple[int, int], set[int]] = {}
+        begins: dict[int, set[tuple[int, int]]] = {}
+        for item in items:
+            words, n = np.array(item.words, np.uint64), len(item.words)
+            size = min(n, SHORT_WORDS)
+            begins.setdefault(size, set()).add((int(ngram_hashes(words[:size], size)[0]), n))
+            whole.setdefault((n, int(segment_hash(words, np.array([0]), np.array([n]))[0])), set()).add(item.item_id)
+        self.whole = whole
+        self.hashes = np.array(sorted({h for _, h in whole}), np.uint64)
+        # Items that begin alike are looked up once for each length, not one by one.
+        self.begins = {size: tuple(np.array(c, t) for c, t in zip(zip(*sorted(own)), (np.uint64, np.int64))) for size, own in begins.items()}
+
+    def find(self, words: Words) -> set[tuple[int, int]]:
+        """Text and item of every copy."""
+        found = set()
+        for size, (begin, lengths) in self.begins.items():
+            grams = ngram_hashes(words.hash, size)
+            left = np.searchsorted(begin, grams)
+            at = np.flatnonzero(begin[np.minimum(left, len(begin) - 1)] == grams)
+            many = np.searchsorted(begin, grams[at], "right") - left[at]
+            n = lengths[np.arange(many.sum()) + np.repeat(left[at] - np.cumsum(many) + many, many)]
+            at = np.repeat(at, many)
+            doc = np.searchsorted(words.first, at, "right") - 1
+            inside = at + n <= words.first[doc + 1]
+            at, n, doc = at[inside], n[inside], doc[inside]
+            hashes = segment_hash(words.hash, at, at + n)
+            same = np.isin(hashes, self.hashes)
+            for key in set(zip(doc[same].tolist(), n[same].tolist(), hashes[same].tolist())):
+                found.update((key[0], item) for item in self.whole.get(key[1:], ()))
+        return found
+
+
 class _Scale:
     """Items that are searched in passages of the same number of steps."""
 
     def __init__(self, steps: int, items: list[Item], space: np.ndarray):
         self.steps, self.items = steps, items
-        self.latent = _unit(np.stack([space[_features(np.array(i.words, np.uint64))].sum(axis=0) for i in items]))
+        self.latent = _unit(np.stack([space[np.unique(_features(np.array(i.words, np.uint64)))].sum(axis=0) for i in items]))
         # An item that fills only part of a passage cannot be very near to it.
         self.near = np.minimum(NEAR, 0.3 * np.sqrt([len(i.words) / (steps * STEP) for i in items]))
         self.places = [_places(i.words) for i in items]
@@ -248,11 +310,8 @@ class _Scale:
         self.owner = np.array([i for _, i in answers])
         self.needed = np.array([-(-len(i.answer) // 2) for i in items])
 
-    def candidates(self, sums: np.ndarray, doc: np.ndarray, hashes: np.ndarray, step: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    def candidates(self, passages: np.ndarray, doc: np.ndarray, hashes: np.ndarray, step: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Passages near an item that also hold half of its answer words: passage, item, cosine."""
-        passages = sums.copy()
-        for k in range(1, self.steps):
-            passages[:-k] += np.where((doc[k:] == doc[:-k])[:, None], sums[k:], 0)
         cosine = _unit(passages) @ self.latent.T
         left, right = (np.searchsorted(self.answers, hashes, side) for side in ("left", "right"))
         many = right - left
@@ -279,10 +338,8 @@ def _places(words: list[int]) -> dict[int, int]:
 
 
 def _common(item: list[int], places: dict[int, int], passage: list[int]) -> float:
-    """Length of the longest common subsequence as a share of the item; short items whole or not at all."""
+    """Length of the longest common subsequence as a share of the item."""
     n = len(item)
-    if n < SHORT_WORDS:
-        return float(any(passage[i : i + n] == item for i in range(len(passage) - n + 1)))
     row = full = (1 << n) - 1
     for word in passage:
         hit = row & places.get(word, 0)

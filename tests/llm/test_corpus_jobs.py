@@ -166,6 +166,28 @@ def test_leaks_are_found_whole_and_paraphrased(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(10, 1), (11, 2), (12, 3)}
 
 
+def test_copies_are_found_among_words_that_drown_them(spark):
+    items = {1: _words(25), 2: _words(8), 3: _words(3), 4: _words(200)}
+    items[5] = items[2] + _words(4)  # begins like another item
+    rows = [(1, items[1] + ["rare"] * 70), (2, ["rare"] * 40 + items[2]), (3, ["rare"] * 90 + items[3] + ["rare"] * 90),
+            (4, ["rare"] * 500 + items[4] + ["rare"] * 500), (5, items[5]), (6, items[1][:12]), (7, items[1][12:])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows + [(i, _words(300)) for i in range(10, 90)]], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string"))
+    want = {(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (5, 2)}
+    assert want == {(r.doc_id, r.item_id) for r in found.collect() if r.overlap == 1}
+
+
+def test_repeated_words_count_once_in_a_passage():
+    space = np.random.default_rng(1).standard_normal((decontamination.FEATURES, decontamination.RANK)).astype(np.float32)
+    doc = np.repeat([0, 1], [5, 2])
+    step = np.repeat(np.arange(7), decontamination.STEP)
+    feature = np.random.default_rng(2).integers(0, 60, len(step))
+    for steps, sums in decontamination._passage_sums(step, feature, doc, space, [2, 4]).items():
+        for p in range(7):
+            own = np.unique(feature[(step >= p) & (step < p + steps) & (doc[step] == doc[p])])
+            assert np.allclose(sums[p], space[own].sum(axis=0), atol=1e-3)
+
+
 def test_word_rarity_comes_from_all_documents(spark):
     # More documents than any fixed sample would hold; the last word is frequent in a few of them only.
     docs = spark.range(0, 12000, 1, 4).selectExpr("id as doc_id", "if(id % 3 = 0, 'Common other', 'common') as text")
