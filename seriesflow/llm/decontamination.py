@@ -26,6 +26,7 @@ RANK = 128
 STEP = 24  # words; passages begin at every step
 NEAR = 0.25  # cosine from which a pair is checked, at most; unrelated passages scatter by 1 / sqrt(RANK)
 SHORT_WORDS = 8  # shorter items count only word for word
+FULL_WORDS = 16  # shorter items must agree in more of their words, and in all answer words
 TEXT_BLOCK_BYTES = 1 << 19
 
 
@@ -42,8 +43,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = 0.6, item_blo
     """Find the items of (item_id, text) in the documents of (doc_id, text).
 
     A document leaks an item if a passage has at least ``overlap`` of its words in the same
-    order and at least half of its answer words. Case does not matter. Items of fewer than
-    ``SHORT_WORDS`` words must occur whole; long items are searched in parts. Returns one row
+    order, within a stretch half as long again as the item, and at least half of its answer
+    words. Items of fewer than ``FULL_WORDS`` words need all answer words and a larger share, and
+    those of fewer than ``SHORT_WORDS`` must occur whole. Case does not matter; long items are searched in parts. Returns one row
     per document and item: doc_id, item_id, similarity (cosine) and overlap, both the best
     found, and both 1 for a word-for-word copy. Null and empty texts match nothing. The latent space is fitted on all
     documents; every passage of every document is searched, for ``item_block`` items at a time.
@@ -221,8 +223,9 @@ def _search(batches: Iterator[pa.RecordBatch], space: np.ndarray, items: list[It
             for scale in scales:
                 for p, i, cosine in scale.candidates(passages[scale.steps], doc, words.hash, step):
                     passage = words.hash[begin[p] : min(begin[p] + scale.steps * STEP, words.first[doc[p] + 1])]
-                    share = _common(scale.items[i].words, scale.places[i], passage.tolist())
-                    if share >= overlap:
+                    n = len(scale.items[i].words)
+                    share = _common(n, scale.places[i], passage.tolist(), least := _least_share(n, overlap))
+                    if share >= least:
                         rows.append((int(doc[p]), scale.items[i].item_id, cosine, share))
             if rows:
                 docs, ids, cosines, shares = zip(*rows)
@@ -308,10 +311,10 @@ class _Scale:
         answers = sorted((word, i) for i, item in enumerate(items) for word in item.answer)
         self.answers = np.array([word for word, _ in answers], np.uint64)
         self.owner = np.array([i for _, i in answers])
-        self.needed = np.array([-(-len(i.answer) // 2) for i in items])
+        self.needed = np.array([len(i.answer) if len(i.words) < FULL_WORDS else -(-len(i.answer) // 2) for i in items])
 
     def candidates(self, passages: np.ndarray, doc: np.ndarray, hashes: np.ndarray, step: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """Passages near an item that also hold half of its answer words: passage, item, cosine."""
+        """Passages near an item that also hold enough of its answer words: passage, item, cosine."""
         cosine = _unit(passages) @ self.latent.T
         left, right = (np.searchsorted(self.answers, hashes, side) for side in ("left", "right"))
         many = right - left
@@ -337,11 +340,29 @@ def _places(words: list[int]) -> dict[int, int]:
     return places
 
 
-def _common(item: list[int], places: dict[int, int], passage: list[int]) -> float:
-    """Length of the longest common subsequence as a share of the item."""
-    n = len(item)
-    row = full = (1 << n) - 1
-    for word in passage:
-        hit = row & places.get(word, 0)
-        row = ((row + hit) | (row - hit)) & full
-    return (n - row.bit_count()) / n
+def _least_share(n: int, overlap: float) -> float:
+    """The share of an item of ``n`` words that must be found; at 8 words one may differ, for an ``overlap`` of 0.6."""
+    return 1 - (1 - overlap) * min(1, (n - 4) / (FULL_WORDS - 4))
+
+
+def _common(n: int, places: dict[int, int], passage: list[int], least: float) -> float:
+    """Longest common subsequence within a stretch of 1.5 times the item's ``n`` words, as a share of the item.
+
+    If the whole passage has less than ``least`` in common, no stretch is tried.
+    """
+    stretch, full = n + n // 2, (1 << n) - 1
+
+    def length(words: list[int]) -> int:
+        row = full
+        for word in words:
+            hit = row & places.get(word, 0)
+            row = ((row + hit) | (row - hit)) & full
+        return n - row.bit_count()
+
+    most, best = length(passage), 0
+    if most < least * n or len(passage) <= stretch:
+        return most / n
+    for begin, word in enumerate(passage):
+        if word in places and best < most:
+            best = max(best, length(passage[begin : begin + stretch]))
+    return best / n

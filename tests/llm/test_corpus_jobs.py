@@ -177,6 +177,17 @@ def test_copies_are_found_among_words_that_drown_them(spark):
     assert want == {(r.doc_id, r.item_id) for r in found.collect() if r.overlap == 1}
 
 
+def test_short_and_scattered_items_are_no_leaks(spark):
+    items = {1: "who is the author of the book dracula", 2: " ".join(f"v{i}" for i in range(20))}
+    scattered = [w for i in range(7, 20) for w in (f"v{i}", "so", "on")]  # 13 of 20 words in order, over 37 words
+    texts = {1: "she is the author of the plan", 2: "who was the author of the book dracula", 3: " ".join(scattered),
+             4: " ".join(f"v{i}" if i not in (1, 3, 5, 6) else "so" for i in range(20))}
+    others = [(i, " ".join(_words(100)) + " v6 v5 v4 v3 v2 v1 v0") for i in range(10, 60)]
+    docs = spark.createDataFrame([*texts.items(), *others], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(2, 1), (4, 2)}
+
+
 def test_repeated_words_count_once_in_a_passage():
     space = np.random.default_rng(1).standard_normal((decontamination.FEATURES, decontamination.RANK)).astype(np.float32)
     doc = np.repeat([0, 1], [5, 2])
