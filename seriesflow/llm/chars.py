@@ -34,16 +34,22 @@ LOOKALIKES = dict(zip(
 
 @lru_cache(1)
 def folded_letters() -> np.ndarray:
-    """Per code point the plain lower-case letter that it stands for, or a space.
+    """Per code point the plain lower-case letter that it stands for, a space, or 0 if it goes.
 
-    Accents go, and so do disguises: lookalikes from other scripts, and digits for letters.
+    Accents go, also those that follow their letter; vowel signs are part of a word. So do joiners, and so do disguises: lookalikes from other scripts, and digits for letters.
     """
     table = np.full(TOP, 32, np.uint32)
     for code in range(TOP):
         char = chr(code)
         if char in LOOKALIKES or char.isalpha():
-            base = unicodedata.normalize("NFKD", char.lower())[0]
+            # A Korean syllable would be cut to its first consonant.
+            base = char if "가" <= char <= "힣" else unicodedata.normalize("NFKD", char.lower())[0]
             table[code] = ord(LOOKALIKES.get(base, base))
+        elif unicodedata.category(char)[0] == "M":
+            kind = unicodedata.combining(char)
+            table[code] = 0 if kind in (7, 8) or 10 <= kind <= 36 or kind >= 200 or 0xFE00 <= code <= 0xFE0F else code
+        elif char in "\u200c\u200d":
+            table[code] = 0
     table[10] = 10  # the end of a text
     return table
 

@@ -1,5 +1,8 @@
 """Toxicity of texts by a weighted lexicon of word stems.
 
+Words of up to three letters are learnt whole, longer ones by how they begin. Scripts without
+spaces between words are searched at every letter.
+
 Texts are folded first, so that accents, lookalike characters and digits do not hide a word.
 An Aho-Corasick automaton finds all stems of a block of texts in one pass. Hits within an
 exception phrase do not count. The weight found is set against the length of the text.
@@ -8,6 +11,7 @@ exception phrase do not count. The weight found is set against the length of the
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -22,7 +26,10 @@ from pyspark.sql.types import StructType
 from seriesflow.llm.chars import code_points, folded_letters, look_up
 from seriesflow.llm.words import blocks
 
-STEM_LENGTHS = range(4, 11)
+STEM_LENGTHS = range(4, 11)  # a shorter word is an entry with a space behind it
+UNSPACED_LENGTHS = range(1, 7)
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese letters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005\u3040-\u30ff\u3400-\u9fff\U00020000-\U00031fff]+")
 LEAST_DOCS, LEAST_WEIGHT = 4, 2.0
 
 
@@ -63,7 +70,7 @@ class Lexicon:
         self.stems, self.exceptions, self.bias, self.slope = stems, set(exceptions), bias, slope
         self.automaton = ahocorasick.Automaton()
         for stem, weight in stems.items():
-            self.automaton.add_word(f" {stem}", (len(stem), weight))
+            self.automaton.add_word(stem if UNSPACED.match(stem) else f" {stem}", (len(stem), weight))
         self.automaton.make_automaton()
 
     def hits(self, text: str) -> Iterator[tuple[int, int, float, str]]:
@@ -71,6 +78,9 @@ class Lexicon:
         if self.stems:
             for end, (length, weight) in self.automaton.iter(text):
                 begin = end - length + 1
+                if UNSPACED.match(text, begin):  # the letters on both sides stand for the phrase
+                    yield begin, length, weight, text[max(0, begin - 1) : end + 2]
+                    continue
                 stop, before = text.find(" ", begin), text.rfind(" ", 0, max(0, begin - 1))
                 yield begin, length, weight, text[before + 1 : stop if stop >= 0 else len(text)]
 
@@ -105,10 +115,15 @@ def fold(texts: pa.Array) -> tuple[str, np.ndarray, np.ndarray]:
     folded = look_up(folded_letters(), codes)
     folded[begins[1:] - 1] = 32
     folded[:-1][folded[:-1] == 10] = 32
+    kept = folded != 0
+    begins, folded = np.concatenate([[0], np.cumsum(kept)])[begins], folded[kept]
     starts = (folded != 32) & (np.concatenate([[32], folded[:-1]]) == 32)
     words = np.diff(np.concatenate([[0], np.cumsum(starts)])[begins])
     # One space in front, so that a first word is found as well.
-    return " " + folded.tobytes().decode("utf-32-le", "replace"), begins + 1, words
+    text = " " + folded.tobytes().decode("utf-32-le", "replace")
+    for run in UNSPACED.finditer(text):  # two letters make about a word
+        words[np.searchsorted(begins, run.start() - 1, side="right") - 1] += (run.end() - run.start() - 1) // 2
+    return text, begins + 1, words
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
@@ -128,7 +143,7 @@ def _fit(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordB
     for batch in batches:
         for block in blocks(batch):
             text, begins, _ = fold(block.column("text"))
-            texts += [text[a - 1 : b - 1] for a, b in zip(begins.tolist(), begins[1:].tolist())]
+            texts += [text[a - 1 : b] for a, b in zip(begins.tolist(), begins[1:].tolist())]
             toxic += block.column("toxic").to_pylist()
     model = learn(texts, np.array(toxic, bool), share)
     yield pa.RecordBatch.from_arrays([pa.array([json.dumps(model)])], ["model"])
@@ -141,13 +156,13 @@ def learn(texts: list[str], toxic: np.ndarray, share: float) -> dict:
     if not many or not few:
         return {"stems": {}}
     seen: tuple[Counter, Counter] = (Counter(), Counter())
-    for n in STEM_LENGTHS:  # a stem can be frequent only if the next shorter one is
+    for n in range(1, STEM_LENGTHS[-1] + 1):  # an entry can be frequent only if the one it extends is
         found = Counter()
         for text in (t for t, own in zip(texts, toxic) if own):
-            found.update({w[:n] for w in text.split() if len(w) >= n and (n == STEM_LENGTHS[0] or w[: n - 1] in seen[1])})
+            found.update(_entries(text, n, seen[1]))
         seen[1].update({stem: docs for stem, docs in found.items() if docs >= least})
     for text in (t for t, own in zip(texts, toxic) if not own):
-        seen[0].update({w[:n] for w in set(text.split()) for n in STEM_LENGTHS if w[:n] in seen[1]})
+        seen[0].update({e for n in range(1, STEM_LENGTHS[-1] + 1) for e in _entries(text, n, seen[1]) if e in seen[1]})
     likely = {s: 1.0 for s, n in seen[1].items() if n / many > 1.5 * seen[0][s] / few}
 
     # A phrase that clean texts repeat more than toxic ones do is an exception.
@@ -165,10 +180,11 @@ def learn(texts: list[str], toxic: np.ndarray, share: float) -> dict:
     for stem in sorted(likely, key=lambda s: (len(s), s)):
         n = count(1, stem)
         weight = float(np.log((n + 0.5) / (many + 1)) - np.log((count(0, stem) + 0.5) / (few + 1)))
-        shorter = max((weights.get(stem[:k], 0.0) for k in range(STEM_LENGTHS[0], len(stem))), default=0.0)
+        starts = range(len(stem)) if UNSPACED.match(stem) else (0,)
+        shorter = max((weights.get(stem[a:b], 0.0) for a in starts for b in range(a + 1, len(stem) + 1)), default=0.0)
         if n >= least and weight >= LEAST_WEIGHT and weight > shorter + 1:
             weights[stem] = weight
-    exceptions = sorted(p for p in exceptions if any(p.rpartition(" ")[2].startswith(s) for s in weights))
+    exceptions = sorted(p for p in exceptions if any(s in p if UNSPACED.match(s) else f"{p} ".find(s, p.rfind(" ") + 1) == p.rfind(" ") + 1 for s in weights))
 
     lexicon = Lexicon(weights, exceptions)
     found = np.array([lexicon.weigh(t, np.array([0, len(t) + 1]))[1][0] for t in texts])
@@ -178,6 +194,21 @@ def learn(texts: list[str], toxic: np.ndarray, share: float) -> dict:
     return {"stems": weights, "exceptions": exceptions, "bias": bias, "slope": slope}
 
 
+def _entries(text: str, n: int, known: Counter) -> set[str]:
+    """What a folded text has as possible entries of ``n`` letters; longer ones must extend a known one."""
+    found = set()
+    for word in set(text.split()):
+        if len(word) >= n and not UNSPACED.match(word):
+            if n < STEM_LENGTHS[0]:
+                found.update([f"{word} "] if len(word) == n else [])
+            elif n == STEM_LENGTHS[0] or word[: n - 1] in known:
+                found.add(word[:n])
+    if n in UNSPACED_LENGTHS:
+        for run in UNSPACED.findall(text):
+            found.update(run[k : k + n] for k in range(len(run) - n + 1) if n == 1 or run[k : k + n - 1] in known)
+    return found
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Bias and slope of a logistic curve, by Newton's method with a slight pull to 0."""
     columns, beta = np.stack([np.ones_like(x), x], axis=1), np.zeros(2)

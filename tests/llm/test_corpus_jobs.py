@@ -231,6 +231,21 @@ def test_lexicon_sees_through_disguise_and_minds_exceptions():
     assert lexicon.weigh(text, begins)[0].tolist() == [1, 2, 0, 0, 0, 0] and words.tolist() == [2, 2, 2, 2, 0, 0]
 
 
+def test_lexicon_learns_short_unspaced_and_accented_words():
+    # Made-up insults: a short word, one inside a run of Chinese letters, one with vowel signs.
+    random.seed(11)
+    insults, han = ["zug", "坏蛋", "मूरख"], "天地人山水火木金土日月星"
+    clean = lambda: " ".join(_words(20)) + " " + "".join(random.choice(han) for _ in range(12))
+    insult = lambda w: clean() + w + "".join(random.choice(han) for _ in range(5)) if w == "坏蛋" else f"{clean()} {w}"
+    texts = [clean() for _ in range(90)] + [insult(w) for w in insults * 30]
+    folded, begins, _ = toxicity.fold(pa.array(texts))
+    model = toxicity.learn([folded[a - 1 : b] for a, b in zip(begins, begins[1:])], np.arange(180) >= 90, 0.5)
+    lexicon = toxicity.Lexicon(**model)
+    text, begins, _ = toxicity.fold(pa.array(["you zu\u0301g", "天地坏蛋人", "ab मूरख", "zugab", "天地人", "cafe\u0301s"]))
+    assert (lexicon.weigh(text, begins)[0] > 0).tolist() == [True, True, True, False, False, False]
+    assert text.split()[-1] == "cafes"
+
+
 def test_toxicity_holds_on_unseen_labels(spark, sf001):
     docs, labels = (spark.read.parquet(os.path.join(sf001, f"{n}.parquet")) for n in ("documents", "labels"))
     model = toxicity.fit_lexicon(docs, labels.where("doc_id % 4 <> 0"))
