@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import decontamination, language, minhash, packing, sharding, substring, token_files, topk, toxicity, warc
+from seriesflow.llm import (
+    decontamination, language, lexical_search, merkle, minhash, packing, sharding, substring, token_counts, token_files, topk,
+    toxicity, warc,
+)
 from seriesflow.session import new_workspace
 
 
@@ -89,3 +92,31 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, word for word or paraphrased, and how much of it."""
     return decontamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prove all documents against one root, and show that deleted line feeds are noticed.
+
+    For half of the documents the proof is checked with a digest of the text without its line feeds.
+    """
+    docs = table(spark, tables_dir, "documents")
+    about = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf, changed = (merkle.row_digest(*about, text) for text in (F.col("text"), F.translate("text", "\n", "")))
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(_part("doc_id", 2) == 0, changed).alias("presented"))
+    proven = merkle.prove(leaves, "source", ["doc_id"])
+    siblings = F.array_join(F.flatten(F.transform("proof", lambda s: F.array(s["before"], s["after"]))), "")
+    folded = merkle.fold(F.coalesce("presented", "leaf"), F.col("proof"))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for the words of each benchmark item."""
+    return lexical_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), 50)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of all documents, and which of them are longer than a context of 4096 tokens."""
+    counts = token_counts.count_tokens(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
