@@ -4,7 +4,8 @@ A sentencepiece model never joins letters to the white space behind them, so a t
 into parts (white space and what follows it) that are tokenised independently. Each block of
 texts is reduced to its distinct parts and how often each text has them. Equal parts of all
 blocks meet once to be counted, and the counts go back to the blocks, where they are summed.
-A part costs one row a block, however many texts hold it, so frequent words are no hot keys.
+A block sends a part once, however many texts hold it, so frequent words are no hot keys.
+Parts travel in compressed lists, since as rows of their own they would outweigh the texts.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm.staging import Stage
-from seriesflow.llm.words import blocks
+from seriesflow.llm.words import blocks, text_hashes
 
 BLOCK_BYTES = 16 << 20
+BUCKET_PARTS = 1_000_000
 SPACE = "▁"  # how a model spells a space; it may also stand in a text
 PARTS = re.compile(f"[ {SPACE}]+[^ {SPACE}\n]*|[^ {SPACE}\n]+|\n").findall
 
@@ -39,16 +41,14 @@ def count_tokens(docs: DataFrame, model: str) -> DataFrame:
     """
     piece_counter(model)  # refuses an unsuitable model before any work is done
     docs = docs.select("doc_id", F.col("text").cast("string"))
-    kept = docs.select("doc_id").schema[0].dataType.simpleString()
+    kept = docs.schema["doc_id"].dataType.simpleString()
     stored = Stage(docs.sparkSession, "token-counts").save(docs.mapInArrow(
-        _frequencies, f"block long, doc_id {kept}, n_bytes long, places array<int>, times array<int>, place int, part string"
+        _frequencies, f"block long, n_parts long, parts binary, frequencies binary, doc_ids array<{kept}>, sizes array<long>, held array<int>"
     ), "frequencies")
-    parts = stored.where("part is not null").select("part", "block", "place")
-    counted = parts.repartition("part").sortWithinPartitions("part").mapInArrow(
-        lambda b: _count_parts(b, model), "block long, place int, n int"
-    )
-    texts = stored.where("part is null").select("block", "doc_id", "n_bytes", "places", "times")
-    return texts.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+    buckets = (stored.agg(F.sum("n_parts")).first()[0] or 0) // BUCKET_PARTS + 1
+    dealt = stored.select("block", "parts").mapInArrow(lambda b: _deal(b, buckets), "block long, bucket long, parts binary")
+    counted = dealt.groupBy("bucket").applyInArrow(lambda t: _count_parts(t, model), "block long, bucket long, counts binary")
+    return stored.drop("n_parts", "parts").groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
         _sum_counts, f"doc_id {kept}, n_bytes long, n_tokens long"
     )
 
@@ -68,48 +68,70 @@ def piece_counter(path: str):
     return lambda parts: [len(ids) - len(lead) for ids in model.encode([f"\n{p}" for p in parts], num_threads=1)]
 
 
+def _pack(*columns: pa.Array) -> bytes:
+    """Columns of one length as compressed bytes."""
+    batch = pa.RecordBatch.from_arrays([*columns], [str(i) for i in range(len(columns))])
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return out.getvalue().to_pybytes()
+
+
+def _unpack(data: pa.Scalar) -> list[pa.Array]:
+    return pa.ipc.open_stream(data.as_buffer()).read_next_batch().columns
+
+
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text the places of its parts in the block's list and their frequencies, then that list."""
+    """One row per block: its distinct parts in order of hash, and how often each text has them."""
     numbers = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
         for block in blocks(batch, limit=BLOCK_BYTES):
-            number, listed = next(numbers), defaultdict(count().__next__)
-            texts = block.column("text").to_pylist()
-            found = [Counter(PARTS(f" {t}")) if t else {} for t in texts]
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            places = np.fromiter(map(listed.__getitem__, chain.from_iterable(found)), np.int32, ends[-1])
-            times = np.fromiter(chain.from_iterable(f.values() for f in found), np.int32, ends[-1])
+            listed = defaultdict(count().__next__)
+            found = [Counter(PARTS(f" {t}")) if t else {} for t in block.column("text").to_pylist()]
+            held = np.fromiter(map(len, found), np.int32, len(found))
+            places = np.fromiter(map(listed.__getitem__, chain.from_iterable(found)), np.int32, held.sum())
+            times = np.fromiter(chain.from_iterable(f.values() for f in found), np.int32, held.sum())
+            parts = pa.array(listed, pa.string())
+            by_hash = np.argsort(text_hashes(parts), kind="stable")
+            places = np.argsort(by_hash).astype(np.int32)[places]
+            order = np.lexsort([places, np.repeat(np.arange(len(found)), held)])
+            steps = np.diff(places[order], prepend=np.int32(0))  # small numbers, which compress well
             sizes = pc.binary_length(block.column("text")).cast(pa.int64()).fill_null(0)
-            lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in (places, times)]
-            yield _rows(number, len(texts), block.schema.field("doc_id").type, doc_id=block.column("doc_id"), n_bytes=sizes, places=lists[0], times=lists[1])
-            yield _rows(number, len(listed), block.schema.field("doc_id").type, place=pa.array(np.arange(len(listed), dtype=np.int32)), part=pa.array(listed, pa.string()))
-
-
-def _rows(block: int, n: int, id_type: pa.DataType, **columns: pa.Array) -> pa.RecordBatch:
-    """Rows of a block; columns that are not given are null."""
-    ints = pa.list_(pa.int32())
-    types = {"doc_id": id_type, "n_bytes": pa.int64(), "places": ints, "times": ints, "place": pa.int32(), "part": pa.string()}
-    filled = {name: columns.get(name, pa.nulls(n, kind)) for name, kind in types.items()}
-    return pa.RecordBatch.from_pydict({"block": pa.array(np.full(n, block)), **filled})
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), c) for c in (block.column("doc_id"), sizes, pa.array(held))]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([next(numbers)]), pa.array([len(parts)]), pa.array([_pack(parts.take(pa.array(by_hash)))], pa.binary()),
+                pa.array([_pack(pa.array(steps), pa.array(times[order]))], pa.binary()), *lists,
+            ], ["block", "n_parts", "parts", "frequencies", "doc_ids", "sizes", "held"])
 
 
-def _count_parts(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
-    """Tokens of each part, for every block that has it; equal parts follow each other."""
+def _deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The parts of each block by ranges of their hash, so that equal parts share a bucket."""
     for batch in batches:
-        parts = batch.column("part").dictionary_encode()
-        n = np.array(piece_counter(model)(parts.dictionary.to_pylist()), np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("block"), batch.column("place"), pa.array(n[parts.indices.to_numpy()])], ["block", "place", "n"]
-        )
+        for block, data in zip(batch.column("block").to_pylist(), batch.column("parts")):
+            (parts,) = _unpack(data)
+            bucket = (text_hashes(parts) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            numbers, first = np.unique(bucket, return_index=True)
+            slices = [_pack(parts[a:b]) for a, b in zip(first, [*first[1:], len(parts)])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(first), block)), pa.array(numbers.astype(np.int64)), pa.array(slices, pa.binary())], ["block", "bucket", "parts"]
+            )
+
+
+def _count_parts(bucket: pa.Table, model: str) -> pa.Table:
+    """Tokens of the parts that each block has sent; those that are equal are counted once."""
+    lists = [_unpack(data)[0] for data in bucket.column("parts")]
+    parts = pa.chunked_array(lists).combine_chunks().dictionary_encode()
+    n = np.array(piece_counter(model)(parts.dictionary.to_pylist()), np.int32)[parts.indices.to_numpy()]
+    ends = np.cumsum([0, *map(len, lists)])
+    counts = [_pack(pa.array(n[a:b])) for a, b in zip(ends, ends[1:])]
+    return bucket.select(["block", "bucket"]).append_column("counts", pa.array(counts, pa.binary()))
 
 
 def _sum_counts(texts: pa.Table, counted: pa.Table) -> pa.Table:
     """Frequencies times counts, summed over the parts of each text of a block."""
-    n = np.zeros(counted.num_rows, np.int64)
-    n[counted.column("place").to_numpy()] = counted.column("n").to_numpy()
-    sums = []
-    for places, times in zip(texts.column("places").chunks, texts.column("times").chunks):
-        upto = np.concatenate([[0], np.cumsum(n[places.flatten().to_numpy()] * times.flatten().to_numpy())])
-        ends = np.cumsum([0, *pc.list_value_length(places).to_pylist()])
-        sums.append(upto[ends[1:]] - upto[ends[:-1]])
-    return texts.select(["doc_id", "n_bytes"]).append_column("n_tokens", pa.array(np.concatenate([np.zeros(0, np.int64), *sums])))
+    counts = [_unpack(data)[0].to_numpy() for data in counted.sort_by("bucket").column("counts")]
+    steps, times = (c.to_numpy() for c in _unpack(texts.column("frequencies")[0]))
+    n = np.concatenate([np.zeros(0, np.int64), *counts])[np.cumsum(steps)] * times
+    doc_ids, sizes, held = (texts.column(c)[0].values for c in ("doc_ids", "sizes", "held"))
+    upto, ends = np.concatenate([[0], np.cumsum(n)]), np.concatenate([[0], np.cumsum(held.to_numpy())])
+    return pa.Table.from_arrays([doc_ids, sizes, pa.array(upto[ends[1:]] - upto[ends[:-1]])], ["doc_id", "n_bytes", "n_tokens"])

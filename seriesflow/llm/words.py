@@ -85,6 +85,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """64-bit hashes of whole strings."""
+    data, offsets = text_bytes(texts)
+    return segment_hash(data, offsets[:-1], offsets[1:], _byte_powers)
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Words of every text, hashed; ``lower`` first lower-cases A to Z and nothing else."""
     data, offsets = text_bytes(texts)
