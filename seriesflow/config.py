@@ -49,6 +49,9 @@ class Settings:
     sensor_type_id: int = 1
     # A station code is compared with this many leading characters of a point name.
     station_code_length: int = 4
+    # Spark collation in which station codes and point names are compared, such as
+    # UTF8_LCASE_RTRIM to ignore case and trailing spaces. None compares them exactly.
+    name_collation: str | None = None
     # 1-based position where the metric part of a station point name starts.
     metric_name_start: int = 6
     # How far back the gap check looks.

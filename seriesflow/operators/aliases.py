@@ -9,12 +9,12 @@ sources of one target are settled by a partial ``min`` aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.config import DEFAULT_SETTINGS, Settings
 from seriesflow.functions.ids import assign_new_ids
-from seriesflow.operators.markers import point_day_activity
+from seriesflow.operators.markers import point_daily_markers
 
 
 def linked_buildings(building_stations: DataFrame, buildings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -26,6 +26,10 @@ def linked_buildings(building_stations: DataFrame, buildings: DataFrame, station
     )
 
 
+def _comparable(name: Column, settings: Settings) -> Column:
+    return F.collate(name, settings.name_collation) if settings.name_collation else name
+
+
 def alias_sources(
     building_stations: DataFrame,
     buildings: DataFrame,
@@ -35,7 +39,8 @@ def alias_sources(
 ) -> DataFrame:
     """Per linked building and station: weather-site points whose name starts with the code.
 
-    ``enabled`` is ignored and hidden points count. Case and spaces are compared exactly.
+    ``enabled`` is ignored and hidden points count. Case and spaces are compared exactly,
+    unless ``settings`` name a collation.
     """
     weather = points.where(F.col("site_id") == F.lit(settings.weather_site_id)).select(
         F.col("point_id").alias("source_point_id"),
@@ -44,7 +49,7 @@ def alias_sources(
         F.substring("point_name", 1, settings.station_code_length).alias("_code"),
     )
     links = linked_buildings(building_stations, buildings, stations)
-    return links.join(weather, links["link"] == weather["_code"]).select(
+    return links.join(weather, _comparable(links["link"], settings) == _comparable(weather["_code"], settings)).select(
         "building_id", "station_id", "source_point_id", "class_id", "point_name",
         "building_site_id", "building_name",
     )
@@ -112,14 +117,14 @@ def alias_targets(sources: DataFrame, points: DataFrame, settings: Settings = DE
     )
 
 
-def stale_alias_days(pairs: DataFrame, activity: DataFrame) -> DataFrame:
+def stale_alias_days(pairs: DataFrame, markers: DataFrame) -> DataFrame:
     """Pairs and days where the source has weather-site rows and the target's copy is
     absent or older than the source's marker."""
-    source = activity.where("has_weather").select(
-        F.col("point_id").alias("source_point_id"), "date_value", F.col("marker").alias("source_marker")
+    source = markers.where("has_weather").select(
+        F.col("point_id").alias("source_point_id"), "date_value", F.col("new_records").alias("source_marker")
     )
-    target = activity.select(
-        F.col("point_id").alias("target_point_id"), "date_value", F.col("marker").alias("target_marker")
+    target = markers.select(
+        F.col("point_id").alias("target_point_id"), "date_value", F.col("new_records").alias("target_marker")
     )
     return (
         pairs.select("source_point_id", "target_point_id").distinct()
@@ -158,20 +163,23 @@ def copy_source_rows(
     )
 
 
-def pair_activity(pairs: DataFrame, readings: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Point-day activity of the pairs' sources and targets only (semi join first)."""
+def pair_markers(pairs: DataFrame, readings: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Markers of the pairs' sources and targets only (semi join first)."""
     ids = pairs.select(F.col("source_point_id").alias("point_id")).unionByName(
         pairs.select(F.col("target_point_id").alias("point_id"))
     ).distinct()
-    return point_day_activity(readings.join(ids, "point_id", "left_semi"), settings)
+    return point_daily_markers(readings.join(ids, "point_id", "left_semi"), settings)
 
 
 def alias_readings(
-    pairs: DataFrame, readings: DataFrame, settings: Settings = DEFAULT_SETTINGS, activity: DataFrame | None = None
+    pairs: DataFrame, readings: DataFrame, settings: Settings = DEFAULT_SETTINGS, stale: DataFrame | None = None
 ) -> DataFrame:
-    """Rows to upsert into existing alias targets for their stale days."""
-    activity = activity if activity is not None else pair_activity(pairs, readings, settings)
-    stale = stale_alias_days(pairs, activity)
+    """Rows to upsert into existing alias targets for their stale days.
+
+    With the stale days at hand, ``readings`` may hold just those dates.
+    """
+    if stale is None:
+        stale = stale_alias_days(pairs, pair_markers(pairs, readings, settings))
     sites = pairs.select("target_point_id", "site_id").distinct()
     triples = stale.select("source_point_id", "target_point_id", "date_value").join(sites, "target_point_id")
     return copy_source_rows(triples, readings, ["site_id", "target_point_id"], settings).select(
@@ -321,7 +329,6 @@ def sync_rows(
     points: DataFrame,
     readings: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
-    activity: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Copies for a sync run and the alias points it must create.
 
@@ -330,8 +337,7 @@ def sync_rows(
     New points have no marker, so every source day is stale for them.
     """
     existing = alias_targets(sources, points, settings)
-    activity = activity if activity is not None else pair_activity(existing, readings, settings)
-    stale = stale_alias_days(existing, activity)
+    stale = stale_alias_days(existing, pair_markers(existing, readings, settings))
     existing_triples = stale.join(
         existing.select("source_point_id", "target_point_id", "building_id", "class_id", "site_id").distinct(),
         ["source_point_id", "target_point_id"],

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.config import DEFAULT_SETTINGS, Settings
@@ -175,3 +175,60 @@ def register_station_points(
             F.col("found_id").isNull().alias("is_new"),
         )
     )
+
+
+def loose_name_matches(stations: DataFrame, points: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Weather-site points that belong to a station only if case and trailing spaces are ignored.
+
+    ``use`` tells what the exact comparison misses: ``series`` for a point named like one of the
+    station's twelve series, which would be created a second time when ``exact_point_id`` is
+    NULL, and ``mirror`` for a point that begins with the station's code and is not mirrored.
+    """
+    def loose(name: Column) -> Column:
+        return F.lower(F.rtrim(name))
+
+    code = F.substring("point_name", 1, settings.station_code_length)
+    named = points.where(F.col("site_id") == F.lit(settings.weather_site_id)).select("point_id", "point_name", code.alias("_code"))
+    expected = expected_station_points(stations, settings, enabled_only=False).select(
+        "station_id", "metric", F.col("point_name").alias("_expected"))
+    exact = weather_points_by_name(points, settings).select(F.col("point_name").alias("_expected"), F.col("point_id").alias("exact_point_id"))
+    series = (
+        expected.join(named, (loose(F.col("_expected")) == loose(F.col("point_name"))) & (F.col("_expected") != F.col("point_name")))
+        .join(exact, "_expected", "left").withColumn("use", F.lit("series"))
+    )
+    mirror = stations.select("station_id", "link").join(
+        named, (loose(F.col("link")) == loose(F.col("_code"))) & (F.col("link") != F.col("_code"))
+    ).select("*", F.lit(None).cast("string").alias("metric"), F.lit(None).cast("long").alias("exact_point_id"), F.lit("mirror").alias("use"))
+    columns = ["station_id", "point_id", "use", "metric", "point_name", "exact_point_id"]
+    return series.select(*columns).unionByName(mirror.select(*columns)).distinct()
+
+
+def duplicate_series(points: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every point of a series that the catalogue holds more than once, with the id that is kept.
+
+    Points are one series when site, exact name, class and building agree and both or neither
+    are aliases. The lowest id is kept; ``any_visible`` tells whether one of them is visible.
+    """
+    is_alias = F.coalesce(F.col("type_id") == F.lit(settings.alias_type_id), F.lit(False))
+    key = ["site_id", "point_name", "class_id", "building_id", is_alias]
+    return (
+        points.where(F.col("point_name").isNotNull()).groupBy(*key)
+        .agg(F.collect_set("point_id").alias("_ids"), F.max(F.coalesce(~F.col("hidden"), F.lit(False))).alias("any_visible"))
+        .where(F.size("_ids") > 1)
+        .select(F.array_min("_ids").alias("kept_point_id"), "any_visible", F.explode("_ids").alias("point_id"))
+    )
+
+
+def merged_readings(readings: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """Readings of duplicate points under the ids that are kept, one for each site, date and time.
+
+    Values of different points are never mixed: all come from the row written last, on a tie
+    from the lowest of the former ids, which ``former_point_id`` tells.
+    """
+    moved = readings.join(duplicates.select("point_id", "kept_point_id"), "point_id")
+    # Greatest by write time, then by the negated id.
+    last = F.max(F.struct("loaded_at", (-F.col("point_id")).alias("_id"), "raw_value", "numeric_value")).alias("_last")
+    return moved.groupBy("site_id", "kept_point_id", "date_value", "time_value").agg(last).select(
+        "site_id", F.col("kept_point_id").alias("point_id"), "date_value", "time_value", "_last.raw_value", "_last.numeric_value",
+        "_last.loaded_at", (-F.col("_last._id")).alias("former_point_id"),
+    )

@@ -16,7 +16,7 @@ from seriesflow.config import DEFAULT_SETTINGS, EPOCH_FIELD, METRIC_NAMES, Setti
 from seriesflow.functions.clock import local_wall_clock, time_text
 from seriesflow.functions.text import decimal_text
 from seriesflow.functions.zones import is_known_zone
-from seriesflow.sources.payload_schema import CORRUPT_FIELD, DAYS, ENVELOPE, ENVELOPE_OPTIONS
+from seriesflow.sources.payload_schema import ANY_JSON, DAYS, ENVELOPE, is_whole, read_body
 
 RESPONSE_KEY = ["station_id", "request_date", "fetched_at"]
 
@@ -42,21 +42,20 @@ def _once(frame: DataFrame, expression: Column, name: str) -> DataFrame:
 def checked_payloads(payloads: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Payload rows with the parsed body and ``reason``, NULL when the response is usable.
 
-    Usable: status 200, a JSON object body, a known zone name, and a first day with at
-    least one hourly entry. Adds ``timezone`` and ``hours`` (the first day's entries,
+    Usable: status 200, a body that is one JSON value, a known zone name in it, and a first
+    day with at least one hourly entry. Adds ``timezone`` and ``hours`` (the first day's entries,
     each with its 0-based ``position``). Each body is parsed once.
     """
     spark = spark or payloads.sparkSession
-    parsed = _once(payloads, F.from_json(F.col("body"), ENVELOPE, ENVELOPE_OPTIONS), "_env")
-    is_json = F.coalesce(F.col("_env").isNotNull() & F.col(f"_env.{CORRUPT_FIELD}").isNull(), F.lit(False))
-    parsed = parsed.withColumn("_json", is_json)
-    parsed = _once(parsed, F.when(F.col("_json"), F.from_json(F.col("_env.days"), DAYS)), "_days")
+    parsed = _once(payloads, read_body(F.col("body"), ENVELOPE), "_env")
+    parsed = parsed.withColumn("_object", is_whole(F.col("_env")))
+    parsed = _once(parsed, F.when(F.col("_object"), F.from_json(F.col("_env.body.days"), DAYS)), "_days")
     first_hours = F.get(F.col("_days"), 0).getField("hours")
-    parsed = parsed.withColumn("timezone", F.when(F.col("_json"), F.col("_env.timezone")))
+    parsed = parsed.withColumn("timezone", F.when(F.col("_object"), F.col("_env.body.timezone")))
     known = is_known_zone(F.col("timezone"), spark)
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
-        .when(~F.col("_json"), F.lit("not_json"))
+        .when(~F.col("_object") & ~is_whole(read_body(F.col("body"), ANY_JSON)), F.lit("not_json"))
         .when(~known, F.lit("unknown_zone"))
         .when(F.coalesce(F.size(F.col("_days")), F.lit(-1)) <= 0, F.lit("no_days"))
         .when(F.coalesce(F.size(first_hours), F.lit(-1)) <= 0, F.lit("no_hours"))
@@ -72,10 +71,21 @@ def checked_payloads(payloads: DataFrame, spark: SparkSession | None = None) ->
     return (
         parsed.withColumn("reason", reason)
         .withColumn("hours", F.when(F.col("reason").isNull(), entries))
-        .drop("_env", "_json", "_days")
+        .drop("_env", "_object", "_days")
     )
 
 
+def quarantined(checked: DataFrame) -> DataFrame:
+    """Checked responses to set aside: failed ones, and usable ones with entries that have no time.
+
+    ``hours_left_out`` counts such entries; the others of the response are used.
+    """
+    untimed = F.size(F.filter("hours", lambda h: h["datetime_epoch"].isNull()))
+    return checked.withColumn("hours_left_out", F.when(F.col("reason").isNull(), untimed)).where(
+        F.col("reason").isNotNull() | (F.col("hours_left_out") > 0)
+    ).withColumn("reason", F.coalesce("reason", F.lit("untimed_hours")))
+
+
 def classify_payload_failures(payloads: DataFrame) -> DataFrame:
     """Every distinct landed response the collector cannot use, with the first failing check."""
     return (
@@ -88,7 +98,7 @@ def classify_payload_failures(payloads: DataFrame) -> DataFrame:
 def usable_responses(payloads: DataFrame, localize: bool = True) -> DataFrame:
     """Distinct usable responses with their hourly entries (and local times) as an array."""
     checked = checked_payloads(payloads.distinct()).where(F.col("reason").isNull())
-    return _with_local_times(checked) if localize else checked
+    return with_local_times(checked) if localize else checked
 
 
 LOCAL_ENTRY = T.StructType(
@@ -98,7 +108,7 @@ LOCAL_ENTRY = T.StructType(
 )
 
 
-def _with_local_times(responses: DataFrame) -> DataFrame:
+def with_local_times(responses: DataFrame) -> DataFrame:
     zone = F.col("timezone")
     localized = F.transform(
         "_raw_hours",
@@ -212,9 +222,10 @@ def format_readings(unpivoted: DataFrame, series_ids: DataFrame, settings: Setti
     """Shape unpivoted values as weather-site readings of the stations' points.
 
     Stations absent from ``series_ids`` are dropped; a series without a point keeps a
-    NULL ``point_id``. Date and time come from the local timestamp itself.
+    NULL ``point_id``. Date and time come from the local timestamp itself; an entry that had
+    none gives no readings.
     """
-    return unpivoted.join(series_ids, ["station_id", "metric"]).select(
+    return unpivoted.where(F.col("local_ts").isNotNull()).join(series_ids, ["station_id", "metric"]).select(
         *[c for c in unpivoted.columns if c not in ("local_ts", "value", "metric")],
         "metric",
         F.lit(settings.weather_site_id).cast("long").alias("site_id"),
@@ -360,7 +371,7 @@ def response_readings(
 ) -> DataFrame:
     """:func:`ingest_rows` from responses that :func:`gap_day_responses` has checked."""
     used = responses.where("used").select(*RESPONSE_KEY, "timezone", "hours")
-    kept = kept_responses(_with_local_times(used), already_usable=True)
+    kept = kept_responses(with_local_times(used), already_usable=True)
     rows = unpivot_entries(kept, RESPONSE_KEY)
     ids = station_series_ids(stations, points, settings, new_points)
     formatted = format_readings(rows, ids, settings)
@@ -386,7 +397,11 @@ def reprocess_rows(
 
 
 def payload_hour_audit(payloads: DataFrame) -> DataFrame:
-    """Per usable response: entries, distinct local hours, repeats and entries on other days."""
+    """Per usable response: entries, distinct local hours, repeats and entries on other days.
+
+    ``next_day`` counts the entries on any later day, ``other_day`` those on neither the day
+    asked for nor the one after it.
+    """
     responses = usable_responses(payloads)
     local_dates = F.transform("hours", lambda h: h.getField("local_ts").cast("date"))
     next_day = F.date_add(F.col("request_date"), 1)
@@ -394,7 +409,7 @@ def payload_hour_audit(payloads: DataFrame) -> DataFrame:
         *RESPONSE_KEY,
         F.size("hours").alias("entries"),
         F.size(F.array_distinct(F.transform("hours", lambda h: h.getField("local_ts")))).alias("local_hours"),
-        F.size(F.filter(local_dates, lambda d: d == next_day)).alias("next_day"),
+        F.size(F.filter(local_dates, lambda d: d > F.col("request_date"))).alias("next_day"),
         F.size(
             F.filter(local_dates, lambda d: (d != F.col("request_date")) & (d != next_day))
         ).alias("other_day"),

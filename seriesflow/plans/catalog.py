@@ -35,3 +35,9 @@ def register_station_points(spark: SparkSession, tables_dir: str, settings: Sett
     """Each enabled station's twelve series with existing or newly assigned point ids."""
     t = Tables(spark, tables_dir)
     return C.register_station_points(t.weather_stations, t.trend_points, settings)
+
+
+def loose_name_matches(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Points that belong to a station only if case and trailing spaces in names are ignored."""
+    t = Tables(spark, tables_dir)
+    return C.loose_name_matches(t.weather_stations, t.trend_points, settings)

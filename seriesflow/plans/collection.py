@@ -76,7 +76,7 @@ def station_day_completeness(
 
 def point_daily_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per point and date: reading count and latest write time."""
-    return M.point_daily_markers(Tables(spark, tables_dir).trend_log)
+    return M.point_daily_markers(Tables(spark, tables_dir).trend_log).drop("has_weather")
 
 
 def orphan_links(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,9 +55,8 @@ def next_write_time(store: TableStore, previous: dt.datetime | None = None) -> d
     if previous is not None:
         return max(now, _utc(previous) + dt.timedelta(seconds=1))
     # As a number: a timestamp would come back in the time zone of this process.
-    newest = store.read("point_daily") if store.exists("point_daily") else store.read("trend_log")
-    column = "new_records" if "new_records" in newest.columns else "loaded_at"
-    latest = newest.agg(F.max(F.unix_micros(column))).first()[0]
+    name, column = ("point_daily", "new_records") if store.exists("point_daily") else ("trend_log", "loaded_at")
+    latest = store.read(name).agg(F.max(F.unix_micros(column))).first()[0]
     if latest is None:
         return now
     return max(now, dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=latest, seconds=1))
@@ -93,11 +92,7 @@ def collect_weather(
     t = store.tables()
     # Each body is parsed once; quarantine, readings and status all read the staged result.
     responses = store.stage(P.gap_day_responses(missing, payloads))
-    store.quarantine(
-        responses.where("failed").select(
-            "station_id", "request_date", "fetched_at", "status", F.col("reason"), "body"
-        )
-    )
+    store.quarantine(P.quarantined(responses))
     rows = P.response_readings(responses, t.weather_stations, t.trend_points, None, settings)
     # Stations that share a code share points; the one with the highest id is written last.
     rows = P.last_written(rows, READINGS_KEY, ["station_id"], ["raw_value", "numeric_value"])
@@ -118,14 +113,17 @@ def raise_if_failed(status: DataFrame) -> None:
 def refresh_degree_days_into(
     store: TableStore, settings: Settings = DEFAULT_SETTINGS, write_time: dt.datetime | None = None
 ) -> DataFrame:
-    """Recompute stale degree days and upsert their numbers. Returns the staged rows."""
+    """Recompute stale degree days and upsert their numbers. Returns the staged rows.
+
+    Stored markers tell which days are stale; only those are read.
+    """
     t = store.tables()
-    rows = store.stage(
-        D.refresh_rows(
-            t.degree_day_points, t.weather_stations, t.trend_points, t.point_meta, t.trend_log, settings,
-            markers=store.read("point_daily"),
-        )
+    targets = store.stage(
+        D.degree_day_targets(t.degree_day_points, t.weather_stations, t.trend_points, t.point_meta, settings)
     )
+    stale = store.stage(D.stale_degree_days(targets, store.read("point_daily")))
+    sums = D.anchor_day_sums(store.read_dates("trend_log", stale), settings, stale)
+    rows = store.stage(D.degree_day_rows(D.pooled_daily_means(stale, sums), targets, settings))
     store.upsert_values(rows, write_time)
     return rows
 
@@ -136,7 +134,8 @@ def sync_aliases_into(
     """Create missing alias points, then copy stale source days into every alias target.
 
     Returns (rows written, points created), both staged. New points are appended before
-    copying; they have no readings yet, so every source day is stale for them.
+    copying; they have no readings yet, so every source day is stale for them. Stored
+    markers tell which days are stale; only those are read.
     """
     t = store.tables()
     sources = store.stage(
@@ -145,8 +144,9 @@ def sync_aliases_into(
     created = store.stage(A.new_alias_points(sources, t.trend_points, max_point_id(t.trend_points), settings))
     store.append_points(A.alias_point_rows(created))
     points = store.read("trend_points")
-    pairs = A.alias_targets(sources, points, settings)
-    copies = A.alias_readings(pairs, store.read("trend_log"), settings)
+    pairs = store.stage(A.alias_targets(sources, points, settings))
+    stale = store.stage(A.stale_alias_days(pairs, store.read("point_daily")))
+    copies = A.alias_readings(pairs, store.read_dates("trend_log", stale), settings, stale)
     labels = pairs.select(F.col("target_point_id").alias("point_id"), "building_id", "class_id").distinct()
     rows = store.stage(copies.join(labels, "point_id"))
     store.upsert_values(rows, write_time)
@@ -196,7 +196,8 @@ def land_responses(store: TableStore, as_of: dt.datetime, transport, settings: S
 
     They are staged first, so that later reads do not call the API again. Returns how many came.
     """
-    with store.staged(fetch_responses(store.tables(), as_of, settings, transport)) as fetched:
+    with store.run():
+        fetched = store.stage(fetch_responses(store.tables(), as_of, settings, transport, store.own_folder("answers")))
         store.append("weather_payloads", fetched)
         return fetched.count()
 
@@ -216,29 +217,29 @@ def daily_refresh(
     landed first. Markers are refreshed after every stage that writes readings. With
     ``fail_on_error`` the run raises after all writes when a station failed.
     """
-    spark = store.spark
     if transport is not None:
         land_responses(store, as_of, transport, settings)
-    write_time = next_write_time(store)
-    status = collect_weather(store, as_of, settings, payloads, write_time)
-    write_time = next_write_time(store, write_time)
-    degree = refresh_degree_days_into(store, settings, write_time)
-    aliases, created = sync_aliases_into(store, settings, next_write_time(store, write_time))
-    failed = status.where(~F.col("ok")).count()
-    report = spark.createDataFrame(
-        [
-            ("stations_collected", status.count()),
-            ("stations_failed", failed),
-            ("degree_day_rows", degree.count()),
-            ("alias_points_created", created.count()),
-            ("alias_rows", aliases.count()),
-            ("readings_after_run", store.read("trend_log").count()),
-        ],
-        "stage string, rows bigint",
-    )
-    if fail_on_error:
-        raise_if_failed(status)
-    return report
+    with store.run():
+        store.store_markers()
+        write_time = next_write_time(store)
+        status = collect_weather(store, as_of, settings, payloads, write_time)
+        write_time = next_write_time(store, write_time)
+        degree = refresh_degree_days_into(store, settings, write_time)
+        aliases, created = sync_aliases_into(store, settings, next_write_time(store, write_time))
+        report = store.spark.createDataFrame(
+            [
+                ("stations_collected", status.count()),
+                ("stations_failed", status.where(~F.col("ok")).count()),
+                ("degree_day_rows", degree.count()),
+                ("alias_points_created", created.count()),
+                ("alias_rows", aliases.count()),
+                ("readings_after_run", store.read("point_daily").agg(F.coalesce(F.sum("n_records"), F.lit(0))).first()[0]),
+            ],
+            "stage string, rows bigint",
+        )
+        if fail_on_error:
+            raise_if_failed(status)
+        return report
 
 
 def daily_weather_refresh(
@@ -269,14 +270,15 @@ def fetch_weather_payloads(
     return fetch_responses(Tables(spark, tables_dir), as_of, settings, transport)
 
 
-def fetch_responses(t: Tables, as_of: dt.datetime, settings: Settings = DEFAULT_SETTINGS, transport=None) -> DataFrame:
+def fetch_responses(t: Tables, as_of: dt.datetime, settings: Settings = DEFAULT_SETTINGS, transport=None,
+                    journal: str | None = None) -> DataFrame:
     """:func:`fetch_weather_payloads` over tables that are open already."""
     missing = S.missing_station_days(t.weather_stations, t.trend_log, t.date_dim, as_of, settings)
     plan = S.plan_requests(missing, t.weather_stations, settings)
     if settings.max_calls is not None:
         plan = S.cap_requests(plan, settings.max_calls)
     transport = transport or LandedTransport(t.weather_payloads)
-    return transport.fetch(plan)
+    return transport.fetch(plan, journal)
 
 
 def backfill_under_call_budget(
@@ -305,31 +307,42 @@ def backfill_under_call_budget(
             )
         )
 
-    before = missing_now()
-    current = before
-    filled: list[DataFrame] = []
-    pass_no = 0
-    write_time = None
-    while True:
-        pass_no += 1
-        planned = S.cap_requests(
-            current.withColumnRenamed("date_value", "request_date"), max_calls
-        ).withColumnRenamed("request_date", "date_value").select("station_id", "anchor_point_id", "date_value")
-        write_time = next_write_time(store, write_time)
-        collect_weather(store, as_of, settings, payloads, write_time, missing=planned)
-        after = missing_now()
-        newly = current.select("station_id", "date_value").join(
-            after.select("station_id", "date_value"), ["station_id", "date_value"], "left_anti"
-        )
-        newly = store.stage(newly.withColumn("pass_no", F.lit(pass_no).cast("int")))
-        if newly.count() == 0:
-            break
-        filled.append(newly)
-        current = after
-    result = before.select("station_id", "date_value").limit(0).withColumn("pass_no", F.lit(0).cast("int"))
-    for frame in filled:
-        result = result.unionByName(frame)
-    return result
+    with store.run():
+        current = missing_now()
+        result = current.select("station_id", "date_value").limit(0).withColumn("pass_no", F.lit(0).cast("int"))
+        write_time = None
+        for pass_no in count(1):
+            planned = S.cap_requests(
+                current.withColumnRenamed("date_value", "request_date"), max_calls
+            ).withColumnRenamed("request_date", "date_value").select("station_id", "anchor_point_id", "date_value")
+            write_time = next_write_time(store, write_time)
+            collect_weather(store, as_of, settings, payloads, write_time, missing=planned)
+            after = missing_now()
+            newly = current.select("station_id", "date_value").join(
+                after.select("station_id", "date_value"), ["station_id", "date_value"], "left_anti"
+            )
+            newly = store.stage(newly.withColumn("pass_no", F.lit(pass_no).cast("int")))
+            if newly.count() == 0:
+                return store.keep(result)
+            result = result.unionByName(newly)
+            current = after
+
+
+def refuse_cycles(store: TableStore, settings: Settings = DEFAULT_SETTINGS) -> None:
+    """Raise ``ValueError`` if degree-day points feed each other in a circle, which never settles.
+
+    Links whose anchor nothing feeds are taken off until none is left, or only circles and
+    what hangs on them.
+    """
+    t = store.tables()
+    targets = D.degree_day_targets(t.degree_day_points, t.weather_stations, t.trend_points, t.point_meta, settings)
+    links, left = store.stage(targets.select("anchor_point_id", "point_id").distinct()), None
+    while left != (left := links.count()):
+        fed = links.select(F.col("point_id").alias("anchor_point_id")).distinct()
+        links = store.stage(links.join(fed, "anchor_point_id", "left_semi"))
+    if left:
+        some = sorted(r["point_id"] for r in links.select("point_id").distinct().limit(10).collect())
+        raise ValueError(f"degree-day points are computed from each other, among them {some}")
 
 
 def derived_refresh_to_fixpoint(
@@ -344,45 +357,32 @@ def derived_refresh_to_fixpoint(
     a pass are fresh for the next one, and only changes propagate (for example a
     degree-day point that is itself an alias source). Returns every row written over
     the passes, the last value per key; ``point_id`` is NULL for alias points created
-    during the passes.
+    during the passes. Points that depend on each other in a circle are an error.
     """
     store = store or workspace_store(spark, tables_dir, "fixpoint")
-    written: list[DataFrame] = []
-    created_ids: list[DataFrame] = []
-    write_time = None
-    for pass_no in count(1):
-        write_time = next_write_time(store, write_time)
-        degree = refresh_degree_days_into(store, settings, write_time)
-        points = store.read("trend_points").select("point_id", "building_id", "class_id")
-        degree_rows = degree.drop("class_id").join(points, "point_id")
-        write_time = next_write_time(store, write_time)
-        aliases, created = sync_aliases_into(store, settings, write_time)
-        created_ids.append(created.select("point_id"))
-        n = degree.count() + aliases.count()
-        if n == 0:
-            break
-        cols = ["site_id", "point_id", "building_id", "class_id", "date_value", "time_value", "numeric_value"]
-        written.append(
-            store.stage(
-                degree_rows.select(*cols).unionByName(aliases.select(*cols)).withColumn("pass_no", F.lit(pass_no))
-            )
+    columns = ["site_id", "point_id", "building_id", "class_id", "date_value", "time_value", "numeric_value"]
+    with store.run():
+        refuse_cycles(store, settings)
+        store.store_markers()
+        written = store.read("trend_log").limit(0).select(
+            "site_id", "point_id", F.lit(None).cast("long").alias("building_id"), F.lit(None).cast("int").alias("class_id"),
+            "date_value", "time_value", "numeric_value", F.lit(0).alias("pass_no"),
         )
-    if not written:
-        return store.read("trend_log").select(
-            "site_id", "point_id", F.lit(None).cast("long").alias("building_id"),
-            F.lit(None).cast("int").alias("class_id"), "date_value", "time_value", "numeric_value",
-        ).limit(0)
-    rows = written[0]
-    for frame in written[1:]:
-        rows = rows.unionByName(frame)
-    new_ids = created_ids[0]
-    for frame in created_ids[1:]:
-        new_ids = new_ids.unionByName(frame)
-    new_ids = new_ids.withColumn("_created", F.lit(True))
-    key = ["site_id", "point_id", "building_id", "class_id", "date_value", "time_value"]
-    last = P.last_written(rows, key, ["pass_no"], ["numeric_value"])
-    return (
-        last.join(new_ids, "point_id", "left")
-        .withColumn("point_id", F.when(F.col("_created").isNull(), F.col("point_id")))
-        .select("site_id", "point_id", "building_id", "class_id", "date_value", "time_value", "numeric_value")
-    )
+        written = store.stage(written)
+        new_ids = written.select("point_id")
+        write_time = None
+        for pass_no in count(1):
+            write_time = next_write_time(store, write_time)
+            degree = refresh_degree_days_into(store, settings, write_time)
+            points = store.read("trend_points").select("point_id", "building_id", "class_id")
+            degree_rows = store.stage(degree.drop("class_id").join(points, "point_id").select(*columns))
+            write_time = next_write_time(store, write_time)
+            aliases, created = sync_aliases_into(store, settings, write_time)
+            new_ids = new_ids.unionByName(created.select("point_id"))
+            if degree.count() + aliases.count() == 0:
+                break
+            rows = degree_rows.unionByName(aliases.select(*columns))
+            written = written.unionByName(rows.withColumn("pass_no", F.lit(pass_no)))
+        last = P.last_written(written, [c for c in columns if c != "numeric_value"], ["pass_no"], ["numeric_value"])
+        last = last.join(new_ids.withColumn("_created", F.lit(True)), "point_id", "left")
+        return store.keep(last.withColumn("point_id", F.when(F.col("_created").isNull(), F.col("point_id"))).select(*columns))

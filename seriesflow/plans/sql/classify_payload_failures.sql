@@ -1,5 +1,5 @@
 WITH p AS (SELECT DISTINCT * FROM weather_payloads), j AS (
-  SELECT *, coalesce(json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false) AS is_json FROM p),
+  SELECT *, coalesce(json_valid(body), false) AS is_json FROM p),
 k AS (
   SELECT *, json_extract_string(CASE WHEN is_json THEN body END, '$.timezone') AS tz,
     json_array_length(json_extract(CASE WHEN is_json THEN body END, '$.days')) AS n_days,

@@ -87,6 +87,19 @@ POINT_DAILY = T.StructType([
     T.StructField("date_value", T.DateType()),
     T.StructField("n_records", T.LongType()),
     T.StructField("new_records", T.TimestampType()),
+    T.StructField("has_weather", T.BooleanType()),
+])
+
+# What a continuous refresh has written, with the response that a weather reading came from.
+REFRESHED_READINGS = T.StructType([
+    T.StructField("stage", T.StringType()),
+    T.StructField("point_id", T.LongType()),
+    T.StructField("date_value", T.DateType()),
+    T.StructField("time_value", T.StringType()),
+    T.StructField("numeric_value", T.DoubleType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("request_date", T.DateType()),
+    T.StructField("station_id", T.LongType()),
 ])
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -100,6 +113,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "building_dim": BUILDING_DIM,
     "weather_payloads": WEATHER_PAYLOADS,
     "point_daily": POINT_DAILY,
+    "refreshed_readings": REFRESHED_READINGS,
 }
 
 

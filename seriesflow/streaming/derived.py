@@ -22,7 +22,7 @@ from seriesflow.config import DEFAULT_SETTINGS, Settings
 from seriesflow.operators import aliases as A
 from seriesflow.operators import degree_days as D
 from seriesflow.operators.catalog import max_point_id
-from seriesflow.operators.markers import point_day_activity
+from seriesflow.operators.markers import point_daily_markers
 from seriesflow.plans.runs import workspace_store
 from seriesflow.session import new_workspace
 from seriesflow.sources.store import TableStore
@@ -121,12 +121,12 @@ def apply_alias_batch(
     new_targets = pairs.join(created.select(F.col("point_id").alias("target_point_id")), "target_point_id", "left_semi")
     new_sources = new_targets.select(F.col("source_point_id").alias("point_id")).distinct()
     of_new = readings.join(new_sources, "point_id", "left_semi")
-    all_days = point_day_activity(of_new, settings).where("has_weather").select(
+    all_days = point_daily_markers(of_new, settings).where("has_weather").select(
         F.col("point_id").alias("source_point_id"), "date_value"
     )
     for_created = new_targets.join(all_days, "source_point_id").select("target_point_id", "date_value")
     affected = store.stage(by_source.unionByName(by_target).unionByName(for_created).distinct())
-    activity = point_day_activity(_on_dates(readings, affected), settings)
+    activity = point_daily_markers(_on_dates(readings, affected), settings)
     stale = A.stale_alias_days(pairs, activity).join(affected, ["target_point_id", "date_value"], "left_semi")
     labels = pairs.select("target_point_id", "building_id", "class_id", "site_id").distinct()
     triples = stale.select("source_point_id", "target_point_id", "date_value").join(labels, "target_point_id")

@@ -25,4 +25,4 @@ def stream_point_markers(spark: SparkSession, tables_dir: str, max_files_per_tri
     """Markers built by streaming the readings under ``tables_dir`` into a fresh store."""
     store = TableStore(spark, new_workspace(spark, "stream-markers"))
     markers_stream(store, stream_of(spark, tables_dir, "trend_log", max_files_per_trigger))
-    return store.read("point_daily")
+    return store.read("point_daily").drop("has_weather")

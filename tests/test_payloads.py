@@ -105,3 +105,17 @@ def test_later_request_wins_a_spilled_hour(spark):
                             & (F.col("time_value") == "00:00:00")).collect()
     assert [(r.request_date, r.numeric_value, r.raw_value, r.point_id) for r in midnight] == [
         (dt.date(2024, 1, 16), 100.0, "100.0", 3)]
+
+
+def test_a_body_must_be_one_json_value(spark):
+    good = body("UTC", hourly(1704067200, 1))
+    bodies = [good, f" {good}\n", f"{good} and words", good + good, good.replace('"', "'"), good[:-1], "", None, "[]", '"text"']
+    rows = payload_rows(spark, [(i, dt.date(2024, 1, 1), 200, b) for i, b in enumerate(bodies)])
+    got = {r.station_id: r.reason for r in P.classify_payload_failures(rows).collect()}
+    assert got == {**dict.fromkeys(range(2, 8), "not_json"), 8: "unknown_zone", 9: "unknown_zone"}
+
+
+def test_audit_counts_entries_of_all_later_days(spark):
+    epochs = hourly(1704067200, 2) + hourly(1704067200 + 2 * 86400, 3)
+    row = P.payload_hour_audit(payload_rows(spark, [(1, dt.date(2024, 1, 1), 200, body("UTC", epochs))])).first()
+    assert (row.entries, row.local_hours, row.repeated, row.next_day, row.other_day) == (5, 5, 0, 3, 3)
