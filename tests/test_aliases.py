@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from seriesflow.config import Settings
 from seriesflow.operators import aliases as A
 from tests.builders import frame
 
@@ -54,3 +55,12 @@ def test_lowest_source_wins_a_collision(spark):
     assert got == {(60, "01:00:00"): (1.0, 1, 1007), (60, "02:00:00"): (3.0, 2, 1007)}
     report = A.alias_collision_report(sources).where(F.col("class_id") == 13).first()
     assert (report.n_sources, report.winner_point_id, report.source_point_ids) == (2, 1, [1, 2])
+
+
+def test_codes_match_loosely_only_with_a_collation(spark):
+    tables = [frame(spark, name, rows) for name, rows in {
+        "building_stations": [(7, 1)], "building_dim": [(7, 1007, "HQ")],
+        "weather_stations": [(1, 0.0, 0.0, "KSEA", None, True, None)],
+        "trend_points": [(1, 140, "ksea-temp ", 13, None, None, False), (2, 140, "KSEA-dew", 182, None, None, False)]}.items()]
+    loose = Settings(name_collation="UTF8_LCASE_RTRIM")
+    assert [sorted(r.source_point_id for r in A.alias_sources(*tables, s).collect()) for s in (Settings(), loose)] == [[2], [1, 2]]

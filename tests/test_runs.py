@@ -1,11 +1,12 @@
 """The writing runs on small made-up tables, with a stub in place of the weather API."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
 
-from seriesflow.plans import runs
+from seriesflow.plans import duplicates, runs
 from seriesflow.sources.store import TableStore
 from seriesflow.sources.tables import SCHEMAS
 from seriesflow.sources.transport import HttpTransport
@@ -64,6 +65,7 @@ def test_daily_run_fetches_once_and_rebuilds_reach_the_same_rows(spark, store, s
     assert degree_days == {(D1, "00:00:00"): (None, 52.5), (D2, "00:00:00"): (None, 0.0)}
 
     # Damaged numbers come back with full rebuilds, which write the same keys.
+    assert os.listdir(os.path.join(store.root, "_staging")) == []
     damaged = store.read("trend_log").where("point_id in (3, 20)").selectExpr(
         "site_id", "point_id", "date_value", "time_value", "-1D AS numeric_value")
     store.upsert_values(damaged)
@@ -101,3 +103,92 @@ def test_fixpoint_carries_a_degree_day_on_into_its_alias(spark, store):
     assert {(r.site_id, r.point_id, r.building_id, r.date_value, r.time_value, r.numeric_value) for r in rows} == {
         (140, 20, None, D1, "00:00:00", 15.0), (142, 30, 7, D1, "00:00:00", 15.0)}
     assert runs.derived_refresh_to_fixpoint(spark, store.root, store=store).count() == 0
+
+
+def _without_time(text, *places):
+    """A made-up body whose entries at the given places have no time."""
+    answer = json.loads(text)
+    for place in places:
+        del answer["days"][0]["hours"][place]["datetimeEpoch"]
+    return json.dumps(answer)
+
+
+@pytest.mark.parametrize("over_base", [False, True])
+def test_entries_without_a_time_are_left_out_and_quarantined(spark, store, scratch, over_base):
+    answer = _without_time(body("UTC", hourly(1705276800, 24)), 3, 5)
+    store.write("weather_payloads", payload_rows(spark, [(1, D1, 200, answer)]))
+    if over_base:
+        store = TableStore(spark, os.path.join(scratch, "over"), base=store.root)
+    runs.daily_refresh(store, AS_OF)
+    readings = store.read("trend_log")
+    assert readings.where("point_id = 3").count() == 22 and readings.where("date_value is null or time_value is null").count() == 0
+    aside = spark.read.parquet(os.path.join(store.root, "payload_quarantine.parquet")).collect()
+    assert [(r.reason, r.hours_left_out) for r in aside] == [("untimed_hours", 2)]
+
+
+def test_a_repeated_task_does_not_repeat_its_calls(spark, store, scratch):
+    calls, journal = os.path.join(scratch, "calls"), os.path.join(scratch, "answers")
+
+    def get(url, timeout):
+        day = url.split("?")[0][-10:]
+        with open(calls, "a") as log:
+            log.write(f"{day}\n")
+        if day == str(D2) and not os.path.exists(os.path.join(scratch, "up")):
+            open(os.path.join(scratch, "up"), "w").close()
+            raise RuntimeError("worker lost")
+        return 200, f"answer for {day}"
+
+    plan = spark.createDataFrame([(1, d, f"1,2/{d}", "hours", "temp") for d in (D1, D2)],
+                                 "station_id long, request_date date, path string, include string, elements string")
+    transport = HttpTransport(key_env="PATH", getter=get, partitions=1)
+    with pytest.raises(Exception, match="worker lost"):
+        transport.fetch(plan, journal).collect()
+    rows = transport.fetch(plan, journal).collect()
+    assert {(r.request_date, r.status, r.body) for r in rows} == {(d, 200, f"answer for {d}") for d in (D1, D2)}
+    with open(calls) as log:
+        assert log.read().split() == [str(D1), str(D2), str(D2)]
+
+
+def test_alias_sync_reads_only_stale_dates(spark, store, monkeypatch):
+    """One of two days is newer than its copy; the other must not be read."""
+    old, new = (dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc) for day in (17, 18))
+    store.write("trend_points", frame(spark, "trend_points", [
+        (3, 140, "QABC-temp", 13, None, None, False), (30, 142, "Hall temp", 13, 7, 7, False)]))
+    store.write("trend_log", frame(spark, "trend_log", [
+        (140, 3, D1, "05:00:00", "1", 1.0, old), (142, 30, D1, "05:00:00", None, 1.0, old),
+        (140, 3, D2, "05:00:00", "2", 2.0, new), (142, 30, D2, "05:00:00", None, 1.0, old)]))
+    store.rebuild_markers()
+    read, asked = store.read_dates, []
+    monkeypatch.setattr(store, "read_dates", lambda name, days: asked.append({r.date_value for r in days.collect()}) or read(name, days))
+    monkeypatch.setattr(store, "read", lambda name, real=store.read: pytest.fail("all dates") if name == "trend_log" and not asked else real(name))
+    rows, created = runs.sync_aliases_into(store, write_time=new)
+    assert [(r.point_id, r.date_value, r.numeric_value) for r in rows.collect()] == [(30, D2, 2.0)]
+    assert created.count() == 0 and asked == [{D2}, {D2}]
+    assert "date_value" in str(read("trend_log", rows)._jdf.queryExecution().executedPlan()).split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_points_that_feed_each_other_are_reported(spark, store):
+    store.write("weather_stations", frame(spark, "weather_stations", [(1, 1.5, 2.5, "QABC", 20, True, None), (2, 3.5, 4.5, "QDEF", 21, True, None)]))
+    store.write("trend_points", frame(spark, "trend_points", [(i, 140, f"heating {i}", 621, None, None, False) for i in (20, 21, 22)]))
+    store.write("degree_day_points", frame(spark, "degree_day_points", [(21, 1), (20, 2), (22, 1)]))
+    with pytest.raises(ValueError, match=r"\[20, 21, 22\]"):
+        runs.derived_refresh_to_fixpoint(spark, store.root, store=store)
+
+
+def test_merged_series_keep_the_last_written_value_and_all_links(spark, store):
+    old, new = (dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc) for day in (17, 18))
+    store.write("weather_stations", frame(spark, "weather_stations", [(1, 1.5, 2.5, "QABC", 5, True, None)]))
+    store.write("trend_points", frame(spark, "trend_points", [
+        (3, 140, "QABC-temp", 13, None, None, True), (5, 140, "QABC-temp", 13, None, 2, False), (6, 140, "QABC-temp", 13, None, 7, False)]))
+    store.write("trend_log", frame(spark, "trend_log", [
+        (140, 3, D1, "00:00:00", "1", 1.0, old), (140, 5, D1, "00:00:00", None, None, new), (140, 5, D1, "01:00:00", "5", 5.0, old),
+        (140, 6, D1, "00:00:00", "6", 6.0, old)]))
+    rows = duplicates.merge_duplicates_into(store).collect()
+    assert {(r.point_id, r.time_value, r.raw_value, r.numeric_value, r.former_point_id) for r in rows} == {
+        (3, "00:00:00", None, None, 5), (3, "01:00:00", "5", 5.0, 5)}
+    assert _numbers(store, 3) == {(D1, "00:00:00"): (None, None), (D1, "01:00:00"): ("5", 5.0)} and _numbers(store, 5) == {}
+    assert _numbers(store, 6) == {(D1, "00:00:00"): ("6", 6.0)}
+    assert [(r.point_id, r.hidden) for r in store.read("trend_points").orderBy("point_id").collect()] == [(3, False), (6, False)]
+    assert store.read("weather_stations").first().anchor_point_id == 3
+    assert {(r.point_id, r.n_records) for r in store.read("point_daily").collect()} == {(3, 2), (6, 1)}
+    assert duplicates.merge_duplicates_into(store).count() == 0
