@@ -160,8 +160,8 @@ def best_paths(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndar
         inside = np.arange(longest)[:, None] < sizes[group]
         at = np.where(inside, first[group] + np.arange(longest)[:, None], 0)
         padded = np.where(inside[:, :, None], scores[at], 0)  # words x texts x states
-        came = np.empty(padded.shape, np.int8)
-        stay, rows = np.arange(scores.shape[1], dtype=np.int8), np.arange(len(group))
+        came = np.empty(padded.shape, np.int16)
+        stay, rows = np.arange(scores.shape[1], dtype=np.int16), np.arange(len(group))
         value = padded[0]
         for t in range(1, longest):
             top = value.argmax(axis=1)

@@ -41,7 +41,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
 
     The files hold ascending ranges of doc_id; ``end_id`` ends each document, and a null or
     empty text is that id alone. The dictionary is trained on ``sample_docs`` documents with
-    the smallest hash of their id; it changes sizes, never contents. Manifest: file number,
+    the smallest hash of their id, from the first 64 KB of each; it changes sizes, never contents. Manifest: file number,
     path, docs, tokens, and ``start``, the tokens in all files before. An empty table gives no
     files. Rows with a null doc_id come first and get the id -1.
     """

@@ -48,7 +48,8 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> str:
     share = labels.agg(F.avg((F.col("toxic") > 0).cast("double"))).first()[0] or 0.0
     # The sample is bounded, so it is broadcast and the texts stay where they are.
     rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", F.col("toxic").cast("int"))
-    model = rows.coalesce(1).mapInArrow(lambda b: _fit(b, share), "model string").first()
+    # Only the sampled rows meet in one task; the tables are read by many.
+    model = rows.repartition(1).sortWithinPartitions("toxic", "text").mapInArrow(lambda b: _fit(b, share), "model string").first()
     return model[0] if model else json.dumps({"stems": {}})  # an empty table has no task
 
 

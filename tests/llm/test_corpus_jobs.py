@@ -1,6 +1,7 @@
 """Each operator against a plain computation on small made-up texts, odd rows included."""
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -251,3 +252,27 @@ def test_toxicity_holds_on_unseen_labels(spark, sf001):
     model = toxicity.fit_lexicon(docs, labels.where("doc_id % 4 <> 0"))
     rows = toxicity.score_toxicity(docs, model).join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
     assert sum((r.score >= 0.5) == (r.toxic == 1) for r in rows) > 0.9 * len(rows)
+
+
+def test_best_paths_beat_all_others_and_may_have_many_states():
+    rng = np.random.default_rng(4)
+    first = np.array([0, 5, 5, 6, 10])
+    scores = rng.normal(size=(10, 3))
+    path = language.best_paths(scores, first, 0.7)
+
+    def value(own, states):
+        return own[np.arange(len(own)), states].sum() - 0.7 * np.count_nonzero(np.diff(states))
+
+    for a, b in zip(first, first[1:]):
+        best = max((value(scores[a:b], np.array(s, int)) for s in itertools.product(range(3), repeat=b - a)), default=0)
+        assert value(scores[a:b], path[a:b]) == pytest.approx(best)
+    many = np.zeros((6, 200))
+    many[:3, 199] = many[3:, 131] = 5
+    assert language.best_paths(many, np.array([0, 6]), 1.0).tolist() == [199] * 3 + [131] * 3
+
+
+def test_two_hundred_languages_are_told_apart(spark):
+    texts = [(i, " ".join(random.Random(i).choices([f"{chr(97 + i % 26)}{chr(97 + i // 26)}{c}{d}" for c in "aeiou" for d in "xyz"], k=60))) for i in range(200)]
+    docs = spark.createDataFrame([(i, t, f"l{i:03}") for i, t in texts], "doc_id long, text string, lang string")
+    rows = language.label_languages(docs, language.fit_languages(docs)).collect()
+    assert sum(r.language == f"l{r.doc_id:03}" for r in rows) >= 190
