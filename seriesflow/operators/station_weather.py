@@ -1,13 +1,19 @@
-"""Stored station weather: wide hourly rows, metrics missing on collected days, and revisions."""
+"""Stored station weather: wide hourly rows, estimates for missing days, missing metrics and revisions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.config import DEFAULT_SETTINGS, METRIC_NAMES, Settings
+from seriesflow.functions.clock import window_dates
 from seriesflow.operators.merge import READINGS_KEY
 from seriesflow.operators.payloads import last_written, station_series_ids
+from seriesflow.operators.stations import station_window_days
+
+EARTH_RADIUS_KM = 6371.0
 
 
 def hourly_station_weather(
@@ -27,6 +33,55 @@ def hourly_station_weather(
     )
 
 
+def distance_km(latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column) -> Column:
+    """Great-circle distance between two places in degrees, by the haversine formula."""
+    lat, lon, other_lat, other_lon = (F.radians(c) for c in (latitude, longitude, other_latitude, other_longitude))
+    half = F.pow(F.sin((other_lat - lat) / 2), 2) + F.cos(lat) * F.cos(other_lat) * F.pow(F.sin((other_lon - lon) / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def estimate_missing_station_days(
+    stations: DataFrame, points: DataFrame, readings: DataFrame, date_dim: DataFrame, as_of: datetime,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Hourly weather for the window days without a temperature, from the nearest station that has one.
+
+    Enabled stations get estimates, all stations may give them; of equally near ones the lowest
+    station_id gives. The donor's rows are taken over whole, local times included. A day that no
+    other station has, and a station without finite coordinates, gets none.
+
+    Each date's donors meet its gaps as one array, which holds at most every station once; so no
+    row arises per pair of stations.
+    """
+    finite = " and ".join(f"{c} is not null and not isnan({c}) and abs({c}) < double('infinity')" for c in ("latitude", "longitude"))
+    placed = stations.where(finite)
+    first, last = window_dates(as_of, settings.lookback_months)
+    in_window = readings.where(F.col("date_value").between(first, last))
+    temperature = station_series_ids(stations, points, settings).where(F.col("metric") == "temp").select("station_id", "point_id")
+    present = (
+        in_window.where((F.col("site_id") == F.lit(settings.weather_site_id)) & F.col("numeric_value").isNotNull())
+        .join(temperature, "point_id").select("station_id", "date_value").distinct()
+    )
+    donors = present.join(placed, "station_id").groupBy("date_value").agg(
+        F.collect_list(F.struct("station_id", "latitude", "longitude")).alias("donors")
+    )
+    wanted = placed.where(F.col("enabled")).select("station_id", "latitude", "longitude")
+    gaps = station_window_days(wanted, date_dim, as_of, settings).join(present, ["station_id", "date_value"], "left_anti")
+
+    def offer(donor: Column) -> Column:
+        km = distance_km(F.col("latitude"), F.col("longitude"), donor["latitude"], donor["longitude"])
+        # Equal distances may differ in their last digits, so they are compared to the millimetre.
+        return F.struct(F.round(km, 6).alias("rounded"), donor["station_id"].alias("station_id"), km.alias("km"))
+
+    nearest = gaps.join(donors, "date_value").select(
+        "station_id", "date_value", F.array_min(F.transform("donors", offer)).alias("donor")
+    ).select("station_id", "date_value", F.col("donor.station_id").alias("donor_station_id"), F.col("donor.km").alias("distance_km"))
+    hours = hourly_station_weather(stations, points, in_window, settings).withColumnRenamed("station_id", "donor_station_id")
+    return nearest.join(hours, ["donor_station_id", "date_value"]).select(
+        "station_id", "date_value", "time_value", "donor_station_id", "distance_km", *METRIC_NAMES
+    )
+
+
 def station_metric_gaps(
     stations: DataFrame, points: DataFrame, readings: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Jobs on the stored weather of the stations: wide export, missing metrics and revisions."""
+"""Jobs on the stored weather of the stations: wide export, estimates, missing metrics and revisions."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesflow.config import DEFAULT_SETTINGS, Settings
+from seriesflow.config import DEFAULT_AS_OF, DEFAULT_SETTINGS, Settings
 from seriesflow.operators import payloads as P
 from seriesflow.operators import station_weather as W
 from seriesflow.session import new_workspace
@@ -21,9 +23,27 @@ def hourly_station_weather(
     """
     t = Tables(spark, tables_dir)
     rows = W.hourly_station_weather(t.weather_stations, t.trend_points, t.trend_log, settings)
-    target = target or f"{new_workspace(spark, 'station-weather')}/hourly_station_weather.parquet"
+    return _written(rows, target, "hourly_station_weather")
+
+
+def estimate_missing_station_days(
+    spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Write estimates for the stations' missing days as a Parquet table and return it as read back.
+
+    They never go to the readings table, where such days would count as collected. ``target`` is
+    as in ``hourly_station_weather``.
+    """
+    t = Tables(spark, tables_dir)
+    rows = W.estimate_missing_station_days(t.weather_stations, t.trend_points, t.trend_log, t.date_dim, as_of, settings)
+    return _written(rows, target, "estimated_station_days")
+
+
+def _written(rows: DataFrame, target: str | None, name: str) -> DataFrame:
+    target = target or f"{new_workspace(rows.sparkSession, 'station-weather')}/{name}.parquet"
     rows.write.parquet(target)
-    return spark.read.schema(rows.schema).parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 
 def station_metric_gaps(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
