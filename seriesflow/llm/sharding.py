@@ -1,24 +1,22 @@
 """Documents to shards of near equal bytes, keeping equal texts together.
 
 Longest-processing-time scheduling: groups go, largest first, to the least loaded shard, by a
-heap. Groups larger than a small share of the total are few by arithmetic and are placed one
-by one. The others are placed by size class, so the plan never grows with the documents.
+heap. The plan is made on counts of group sizes, not on groups: those of one size are alike, so
+the plan says how many of them each shard takes, and groups take their places by rank.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm.ranking import with_rank
 from seriesflow.llm.staging import Stage
 
-LARGE_SHARE = 20_000  # a group is large if it holds more than one part in this many
-CLASSES_PER_DOUBLING = 32
-
 
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Shard and place of every document of (doc_id, text).
@@ -33,68 +31,51 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
         F.col("doc_id").cast("long"), (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"), F.unhex(F.sha2(text, 256)).alias("content"),
     ), "sizes")
-    groups = sized.groupBy("content").agg(F.sum("size").alias("bytes"))
-    total = sized.agg(F.sum("size")).first()[0] or 0
-    large = F.col("bytes") * LARGE_SHARE > F.lit(total)
-    # Classes narrow enough that groups of one class differ by about 2 percent.
-    groups = stage.save(groups.withColumn(
-        "class", F.when(large, F.lit(-1)).otherwise(F.floor(F.log2("bytes") * CLASSES_PER_DOUBLING)).cast("int")
-    ), "groups")
-    singles = groups.where("class = -1").select("content", "bytes").collect()  # at most LARGE_SHARE rows
-    classes = groups.where("class >= 0").groupBy("class").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")).collect()
-    placed, runs = schedule(
-        [(r["bytes"], bytes(r["content"])) for r in singles], [(r["class"], r["n"], r["bytes"]) for r in classes], shards
-    )
-    placed = spark.createDataFrame(placed, "content binary, shard int")
-    runs = spark.createDataFrame(runs, "class int, first_rank long, n long, shard int")
-    ranked = with_rank(groups.where("class >= 0"), ["class"], ["content"])
+    groups = stage.save(sized.groupBy("content").agg(F.sum("size").alias("bytes")), "groups")
+    # Different sizes add up, so n bytes hold at most sqrt(2 n) of them, however many groups there are.
+    counts = groups.groupBy("bytes").agg(F.count("*").alias("n")).toArrow()
+    runs = list(schedule(zip(*(c.to_pylist() for c in counts.columns)), shards))
+    names = {"bytes": pa.int64(), "first_rank": pa.int64(), "n": pa.int64(), "shard": pa.int32()}
+    columns = zip(*runs) if runs else [[]] * len(names)
+    plan = spark.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(columns, names.values())], list(names)))
     turn = F.col("rank") - F.col("first_rank")
-    small = ranked.join(F.broadcast(runs), "class").where((turn >= 0) & (turn < F.col("n"))).select("content", "shard")
-    homes = small.unionByName(placed)
+    homes = with_rank(groups, ["bytes"], ["content"]).join(plan, "bytes").where((turn >= 0) & (turn < F.col("n"))).select("content", "shard")
     result = stage.save(sized.join(homes, "content").drop("content"), "shards")
     return with_rank(result, ["shard"], ["doc_id"], "slot")
 
 
-def schedule(singles: list[tuple[int, bytes]], classes: list[tuple[int, int, int]],
-             shards: int) -> tuple[list[tuple[bytes, int]], list[tuple[int, int, int, int]]]:
-    """Place single groups (bytes, key), then classes (class, groups, bytes), largest first.
+def schedule(counts: Iterable[tuple[int, int]], shards: int) -> Iterator[tuple[int, int, int, int]]:
+    """Place groups, given as (size, how many), largest first, each in the least loaded shard.
 
-    Returns (key, shard) and runs (class, first rank, groups, shard). Giving the groups of a
-    class one by one to the least loaded shard levels the loads; the runs give that outcome
-    at once, and the groups left over by rounding go through the heap.
+    Yields runs (size, first rank, how many, shard). While more groups of one size are left than
+    there are shards, the rounds that the heap would go through are taken at once.
     """
-    heap = [(0.0, s) for s in range(shards)]
-    placed, runs = [], []
-    for size, key in sorted(singles, reverse=True):
-        load, shard = heapq.heappop(heap)
-        placed.append((key, shard))
-        heapq.heappush(heap, (load + size, shard))
-    for name, n, size in sorted(classes, reverse=True):
-        each, left, rank = size / n, n, 0
-        level = _level(sorted(load for load, _ in heap), size)
-        taken = {shard: max(0, math.floor((level - load) / each)) for load, shard in heap}
-        loads = []
-        for load, shard in sorted(heap):
-            take = min(taken[shard], left)
-            if take:
-                runs.append((name, rank, take, shard))
-            rank, left = rank + take, left - take
-            loads.append((load + take * each, shard))
-        heapq.heapify(heap := loads)
-        while left:
-            load, shard = heapq.heappop(heap)
-            runs.append((name, rank, 1, shard))
-            rank, left = rank + 1, left - 1
-            heapq.heappush(heap, (load + each, shard))
-    return placed, runs
+    loads = [0] * shards
+    for size, left in sorted(counts, reverse=True):
+        rank = 0
+        if left > shards:
+            level = _level(sorted(loads), size * left)
+            for shard, load in enumerate(loads):
+                take = max(0, (level - load) // size)
+                if take:
+                    yield size, rank, take, shard
+                    loads[shard], rank = load + take * size, rank + take
+        heap = [(load, shard) for shard, load in enumerate(loads)]
+        heapq.heapify(heap)
+        for rank in range(rank, left):
+            load, shard = heap[0]
+            yield size, rank, 1, shard
+            heapq.heapreplace(heap, (load + size, shard))
+        for load, shard in heap:
+            loads[shard] = load
 
 
-def _level(loads: list[float], amount: float) -> float:
+def _level(loads: list[int], amount: int) -> int:
     """The height that the lowest loads reach together when ``amount`` is poured on them."""
-    total = 0.0
+    total = 0
     for i, load in enumerate(loads, 1):
         total += load
-        level = (total + amount) / i
+        level = (total + amount) // i
         if i == len(loads) or level <= loads[i]:
             return level
     return amount
