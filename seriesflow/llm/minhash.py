@@ -75,19 +75,33 @@ def _labels(docs: DataFrame, sets: DataFrame, shingle: int, percent: int, stage:
 def _compared(docs: DataFrame, sets: DataFrame, open_: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links between members of different components in each bucket.
 
-    A bucket is cut into parts of about ``PART`` members, and a task group holds two of them, so
-    memory is bounded and a large bucket is spread; only links leave the group.
+    A task group holds two parts of a bucket, so memory is bounded and a large bucket is spread;
+    only links leave the group.
     """
-    parts = open_.groupBy("bucket").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    members = (
-        open_.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
-        .join(sets.drop("content"), "doc").join(docs.toDF("doc", "text"), "doc")
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
+    members = _in_parts(open_).join(sets.drop("content"), "doc").join(docs.toDF("doc", "text"), "doc").withColumn("with", F.explode("with"))
     groups = members.groupBy("bucket", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"))
     return groups.applyInArrow(lambda table: _pairs_within(table, shingle, percent), "a long, b long").distinct()
 
 
+def _in_parts(open_: DataFrame, size: int = PART) -> DataFrame:
+    """Cut each bucket into parts of about ``size`` members: adds part and with, the parts to meet.
+
+    Members of the largest component have parts of their own, which meet those of the others but
+    not each other. So a few outliers among very many copies don't multiply the copies.
+    """
+    sizes = open_.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n")
+    )
+    parts = sizes.select(
+        "bucket", F.col("largest.component").alias("largest"),
+        F.ceil((F.col("n") - F.col("largest.n")) / size).alias("others"), F.ceil(F.col("largest.n") / size).alias("copies"),
+    )
+    inside, spread = F.col("component") == F.col("largest"), F.xxhash64("doc")
+    part = F.when(inside, F.col("others") + F.pmod(spread, "copies")).otherwise(F.pmod(spread, "others")).cast("int")
+    last = F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("copies")).cast("int") - 1
+    return open_.join(parts, "bucket").select(*open_.columns, part.alias("part"), F.sequence(F.lit(0), last).alias("with"))
+
+
 def _most_different(percent: int) -> int:
     """Bits in which the sketches of a similar enough pair differ at most.
 
