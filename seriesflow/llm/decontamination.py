@@ -26,6 +26,8 @@ RANK = 128
 STEP = 24  # words; passages begin at every step
 NEAR = 0.25  # cosine from which a pair is checked, at most; unrelated passages scatter by 1 / sqrt(RANK)
 SHORT_WORDS = 8  # shorter items count only word for word
+TELLING_WORDS = 3  # that a shorter item must hold; words that fill over 1/200 of all text don't tell
+LEAST_RARITY = 0.05
 FULL_WORDS = 16  # shorter items must agree in more of their words, and in all answer words
 TEXT_BLOCK_BYTES = 1 << 19
 
@@ -45,9 +47,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = 0.6, item_blo
     A document leaks an item if a passage has at least ``overlap`` of its words in the same
     order, within a stretch half as long again as the item, and at least half of its answer
     words. Items of fewer than ``FULL_WORDS`` words need all answer words and a larger share, and
-    those of fewer than ``SHORT_WORDS`` must occur whole. Case does not matter; long items are searched in parts. Returns one row
-    per document and item: doc_id, item_id, similarity (cosine) and overlap, both the best
-    found, and both 1 for a word-for-word copy. Null and empty texts match nothing. The latent space is fitted on all
+    those of fewer than ``SHORT_WORDS`` must occur whole; of these, items without ``TELLING_WORDS``
+    words that are not frequent, such as "today", are found nowhere, since clean texts hold them too.
+    Case does not matter; long items are searched in parts. Returns one row per document and
+    item: doc_id, item_id, similarity (cosine) and overlap, both the best found, and both 1 for
+    a word-for-word copy. Null and empty texts match nothing. The latent space is fitted on all
     documents; every passage of every document is searched, for ``item_block`` items at a time.
     """
     spark = docs.sparkSession
@@ -79,7 +83,7 @@ def fit_space(docs: DataFrame, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     for row in passages.mapInArrow(_count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).collect():
         counts[row["feature"]] = row["n"]
     rarity = np.log((counts.sum() + FEATURES) / (counts + 1))
-    rarity = np.maximum(rarity - np.log(200), 0.05).astype(np.float32)  # words that fill every text say little
+    rarity = np.maximum(rarity - np.log(200), LEAST_RARITY).astype(np.float32)  # words that fill every text say little
     basis = np.random.default_rng(seed).standard_normal((FEATURES, RANK))
     for _ in range(2):
         basis = np.linalg.qr(_gram_times(passages, rarity, basis))[0]
@@ -194,7 +198,10 @@ def _parts(table: pa.Table, rarity: np.ndarray) -> list[Item]:
         for item, a, b in zip(batch.column("item_id").to_pylist(), words.first.tolist(), words.first[1:].tolist()):
             pieces = max(1, round((b - a) / (3 * STEP) + 0.49)) if b > a else 0
             for part in np.array_split(words.hash[a:b], pieces) if pieces else []:
-                rarest = np.argsort(-rarity[_features(part)], kind="stable")[: max(1, min(6, len(part) // 4))]
+                rare = rarity[_features(part)]
+                if len(part) < SHORT_WORDS and np.count_nonzero(rare > np.float32(LEAST_RARITY)) < TELLING_WORDS:
+                    continue
+                rarest = np.argsort(-rare, kind="stable")[: max(1, min(6, len(part) // 4))]
                 found.append(Item(item, part.tolist(), set(part[rarest].tolist())))
     return found
 
