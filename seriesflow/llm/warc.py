@@ -29,7 +29,9 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 16384, mi
 
     The payload is the html in UTF-8; null counts as empty. Of the pages with equal payloads
     of at least ``min_revisit_bytes``, the one with the smallest page_id is a ``response`` and
-    the others are ``revisit`` records that refer to it. All other pages are responses.
+    the others are ``revisit`` records that refer to it by its record id. All other pages are
+    responses. Where that page_id comes several times with this payload, each of its rows is a
+    response, and revisits name the page only, as no single record stands for it.
     Each task writes one file; an empty table gives none.
     """
     pages = pages.select(
@@ -37,8 +39,9 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 16384, mi
         F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8").alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
     first = (
-        pages.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+        pages.where(F.length("payload") >= min_revisit_bytes).groupBy("digest", "page_id").agg(F.count("*").alias("n"))
+        .groupBy("digest").agg(F.min("page_id").alias("first"), F.min_by("n", "page_id").alias("rows"), F.sum("n").alias("n"))
+        .where("n > 1").select("digest", "first", (F.col("rows") == 1).alias("single"))
     )
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     open_folder(folder, create=True)
@@ -96,12 +99,14 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, segment_bytes: int, d
         for row in batch.to_pylist():
             out = out or store.open_output_stream(path, compression=None)
             page, url = row["page_id"], re.sub(r"\s+", "%20", row["url"] or "") or None
-            record_id = f"urn:page:{page}:{attempt[:12]}{records}"
+            origin = f"urn:page:{row['first']}:{row['digest']}" if row["single"] else f"urn:page:{row['first']}"
+            # The id of a response that others refer to follows from its page, since they may be written elsewhere.
+            record_id = origin if row["single"] and page == row["first"] else f"urn:page:{page}:{attempt[:12]}{records}"
             about = {"WARC_Target_URI": url, "WARC_Payload_Digest": f"sha256:{row['digest']}",
                      "Content_Type": "application/http;msgtype=response"}
             if row["first"] is not None and row["first"] != page:
                 block = f"{HEADERS}Content-Length: {len(row['payload'])}\r\n\r\n".encode()
-                out.write(_record("revisit", record_id, block, date, WARC_Refers_To=f"<urn:page:{row['first']}>", **about,
+                out.write(_record("revisit", record_id, block, date, WARC_Refers_To=f"<{origin}>", **about,
                                   WARC_Profile="http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))
             else:
                 block = f"{HEADERS}Transfer-Encoding: chunked\r\n\r\n".encode() + _chunked(row["payload"])

@@ -85,6 +85,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def letters(data: np.ndarray) -> np.ndarray:
+    """Bytes without white space: those of all words, end to end."""
+    return data[~_SPACE[data]]
+
+
 def text_hashes(texts: pa.Array) -> np.ndarray:
     """64-bit hashes of whole strings."""
     data, offsets = text_bytes(texts)

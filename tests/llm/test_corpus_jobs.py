@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -107,6 +108,18 @@ def test_archives_give_back_pages_and_name_copies(spark, tmp_path):
         assert (rows[i].payload_bytes, rows[i].payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
         assert rows[i].complete and (rows[i].record_type == "revisit") == (i in (3, 8))
     assert bytes(rows[1].payload) == long.encode() and rows[3].refers_to == rows[8].refers_to == 2 and rows[2].refers_to is None
+    heads = [r.partition(b"\r\n\r\n")[0].decode() for f in manifest.collect() for r in warc.members(open(f.path, "rb"))]
+    ids = re.findall(r"WARC-Record-ID: (\S+)", "\n".join(heads))
+    assert len(set(ids)) == len(ids) and set(re.findall(r"WARC-Refers-To: (\S+)", "\n".join(heads))) <= set(ids)
+
+
+def test_archives_keep_rows_that_repeat_a_page(spark, tmp_path):
+    text = "all alike " * 500
+    pages = spark.createDataFrame([(1, None, text), (1, None, text), (2, None, text), (None, None, text)], "page_id long, url string, html string")
+    rows = warc.read_archives(warc.write_archives(pages, str(tmp_path / "w"), segment_bytes=1000)).collect()
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to, r.complete) for r in rows) == [
+        (0, "revisit", 1, True), (1, "response", None, True), (1, "response", None, True), (2, "revisit", 1, True)
+    ]
 
 
 def test_near_duplicates_match_all_pairs(docs, texts):

@@ -7,7 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from seriesflow.llm import decontamination, minhash, sharding
+from seriesflow.llm import decontamination, minhash, sharding, substring
 from seriesflow.llm.components import connected_components
 from seriesflow.llm.staging import Stage
 
@@ -121,3 +121,21 @@ def test_stages_keep_an_empty_table_empty(spark, tables):
     docs = _documents(spark, [(1, "a")]).limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, tables).count() == 0
+
+
+def test_repeated_paths_are_joined_and_compared_with_their_source(spark):
+    words = [f"w{i}" for i in range(700)]
+    docs = spark.createDataFrame(
+        [(1, " ".join(words)), (2, "x \n " + "  ".join(words[5:650])), (3, " ".join(words[:30] + ["other"] + words[31:60]))],
+        "doc_id long, text string",
+    )
+    # Document 2 follows its source from word 5 on; the last path of document 3 is a false claim.
+    paths = [(2, 1, 300, 1, 5), (2, 301, 333, 1, 305), (3, 0, 10, 1, 0), (3, 10, 8, 1, 10), (3, 20, 5, 1, 20)]
+    repeats = spark.createDataFrame(paths, "doc_id long, start int, windows int, source_doc long, source_start int")
+    spans = substring.join_paths(repeats)
+    assert sorted(map(tuple, spans.collect())) == [(2, 1, 633, 1, 5), (3, 0, 18, 1, 0), (3, 20, 5, 1, 20)]
+    pieces = substring.source_pieces(spans)
+    own = sorted((r.start, r.windows, r.source_start) for r in pieces.where("doc_id = 2").collect())
+    assert own == [(1, 251, 5), (252, 256, 256), (508, 126, 512)]
+    confirmed = substring.confirm(docs, pieces, 13, Stage(spark, "test"))
+    assert sorted((r.doc_id, r.start) for r in confirmed.collect()) == [(2, 1), (2, 252), (2, 508), (3, 0)]
