@@ -119,3 +119,9 @@ def test_audit_counts_entries_of_all_later_days(spark):
     epochs = hourly(1704067200, 2) + hourly(1704067200 + 2 * 86400, 3)
     row = P.payload_hour_audit(payload_rows(spark, [(1, dt.date(2024, 1, 1), 200, body("UTC", epochs))])).first()
     assert (row.entries, row.local_hours, row.repeated, row.next_day, row.other_day) == (5, 5, 0, 3, 3)
+
+
+def test_the_last_response_is_chosen_before_entries_are_split_into_metrics(spark):
+    rows = P.reprocess_rows(*(frame(spark, name, []) for name in ("weather_payloads", "weather_stations", "trend_points")))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Aggregate")
