@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seriesflow.config import DEFAULT_SETTINGS, METRIC_NAMES, Settings
 from seriesflow.functions.clock import window_dates
 from seriesflow.operators.merge import READINGS_KEY
-from seriesflow.operators.payloads import last_written, station_series_ids
+from seriesflow.operators.payloads import station_series_ids
 from seriesflow.operators.stations import station_window_days
 
 EARTH_RADIUS_KM = 6371.0
@@ -119,7 +119,7 @@ def revised_station_readings(
     Raw text is not compared. Where stations share a point, the larger number is expected, which
     is the one that a full rebuild stores.
     """
-    rebuilt = last_written(expected, READINGS_KEY, ["numeric_value"], []).withColumnRenamed("numeric_value", "expected")
+    rebuilt = expected.groupBy(*READINGS_KEY).agg(F.max("numeric_value").alias("expected"))
     stored = readings.where(F.col("site_id") == F.lit(settings.weather_site_id)).select(
         *READINGS_KEY, F.col("numeric_value").alias("stored"), "loaded_at", F.lit(True).alias("_found")
     )

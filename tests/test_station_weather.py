@@ -47,3 +47,9 @@ def test_missing_day_is_estimated_from_the_nearest_station_that_has_it(spark):
         (6, days[0], "05:00:00", 7, 2.0, 70.0, None),
         (1, days[1], "05:00:00", 3, 2.0, 31.0, None), (4, days[1], "05:00:00", 3, 3.0, 31.0, None),
         (6, days[1], "05:00:00", 3, 179.0, 31.0, None)}
+
+
+def test_expected_readings_are_compared_without_sorting_them_first(spark):
+    readings = frame(spark, "trend_log", [])
+    plan = revised_station_readings(readings, readings)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
