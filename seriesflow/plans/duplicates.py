@@ -29,8 +29,9 @@ def merge_duplicates_into(store: TableStore, settings: Settings = DEFAULT_SETTIN
         return merged
     now = F.lit(next_write_time(store)).cast("timestamp")
     stamped = merged.withColumn("loaded_at", F.when(F.col("former_point_id") == F.col("point_id"), F.col("loaded_at")).otherwise(now))
-    others = readings.join(duplicates, "point_id", "left_anti")
-    store.replace_dates(others.select(*READINGS_COLUMNS).unionByName(stamped.select(*READINGS_COLUMNS)))
+    both = F.explode(F.array("point_id", "kept_point_id")).alias("point_id")
+    touched = store.stage(days.join(duplicates, "point_id").select(both, "date_value"))
+    store.replace_readings(touched, lambda _: stamped.select(*READINGS_COLUMNS))
 
     def kept(frame: DataFrame, column: str) -> DataFrame:
         ids = duplicates.select(F.col("point_id").alias(column), F.col("kept_point_id").alias("_kept"))
