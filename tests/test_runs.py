@@ -192,3 +192,12 @@ def test_merged_series_keep_the_last_written_value_and_all_links(spark, store):
     assert store.read("weather_stations").first().anchor_point_id == 3
     assert {(r.point_id, r.n_records) for r in store.read("point_daily").collect()} == {(3, 2), (6, 1)}
     assert duplicates.merge_duplicates_into(store).count() == 0
+
+
+def test_only_points_that_several_steps_wrote_are_compared(spark):
+    rows = [(1, "00:00:00", 5.0, 2), (1, "00:00:00", 3.0, 4), (1, "01:00:00", 7.0, 2), (2, "00:00:00", None, 3)]
+    written = spark.createDataFrame(rows, "point_id long, time_value string, numeric_value double, step int")
+    last = runs.last_of_steps(written, ["point_id", "time_value"])
+    assert {tuple(r) for r in last.select("point_id", "time_value", "numeric_value").collect()} == {
+        (1, "00:00:00", 3.0), (1, "01:00:00", 7.0), (2, "00:00:00", None)}
+    assert last._jdf.queryExecution().optimizedPlan().toString().lstrip().startswith("Union")
